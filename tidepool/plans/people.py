@@ -9,6 +9,7 @@ from tidepool.functions.text import first_token, lowercase
 from tidepool.operators.columns import col, require_columns
 from tidepool.operators.nulls import fill_numeric, null_count_column, null_counts
 from tidepool.operators.stats import describe_column, group_mean, most_frequent
+from tidepool.sources.files import load_checked_csv
 from tidepool.sources.tables import read_table
 
 PEOPLE_COLUMNS = [
@@ -100,3 +101,21 @@ def null_profile_sql(table: str, columns: list[str], with_table: bool = False) -
 
 
 NULL_COUNTS_SQL = null_profile_sql("people", PEOPLE_COLUMNS)
+
+
+# The declared seventeen-column people layout, in file order.
+PEOPLE_SCHEMA = (
+    "person_id string, name string, birth_name string, height int, bio string, birth_details string, "
+    "date_of_birth string, place_of_birth string, death_details string, date_of_death string, "
+    "place_of_death string, reason_of_death string, spouses_string string, spouses int, divorces int, "
+    "spouses_with_children int, children int"
+)
+
+
+def people_checked_load(spark: SparkSession, csv_path: str, sep: str = ",") -> DataFrame:
+    """Load people from a CSV file with a header, refusing a path without the
+    ``.csv`` suffix before anything is read."""
+    return load_checked_csv(spark, csv_path, PEOPLE_SCHEMA, sep=sep)
+
+
+PEOPLE_SQL = "SELECT * FROM people"

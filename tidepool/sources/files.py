@@ -1,8 +1,8 @@
 """File sources and sinks: CSV, JSON lines, multi-line JSON documents, Parquet.
 
 CSV is read and written with RFC 4180 quoting (a quote inside a quoted
-field is doubled), so text holding quotes, commas or brackets survives a
-round trip. Readers never infer a schema unless asked: inference costs an
+field is doubled) and with leading and trailing blanks kept, so text
+holding quotes, commas, brackets or edge blanks survives a round trip. Readers never infer a schema unless asked: inference costs an
 extra pass over the data.
 """
 
@@ -16,7 +16,12 @@ from pyspark.sql import types as T
 
 from tidepool.functions.json import CORRUPT_COLUMN, with_corrupt_column
 
-CSV_OPTIONS = {"quote": '"', "escape": '"'}
+CSV_OPTIONS = {
+    "quote": '"',
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
 STATUS_COLUMN = "record_status"
 
 
