@@ -15,10 +15,13 @@ from tidepool.functions.dates import (
     parse_timestamp,
     to_utc,
 )
+from tidepool.operators.catalog import lookup, save_bucketed_table
 from tidepool.operators.layout import partition_profile, repartition_by_key, repartition_even
 from tidepool.operators.nulls import replace_values
 from tidepool.operators.stats import summary_stats
+from tidepool.operators.upkeep import compact, ingest_partitioned, partition_files, read_history, vacuum
 from tidepool.session import use_utc
+from tidepool.sources.files import read_csv_inferred
 from tidepool.sources.tables import read_table
 
 INVOICE_DATE_PATTERN = "M/d/yyyy H:mm"
@@ -155,3 +158,63 @@ def retail_partition_profile(
     lines = _lines(spark, tables_root)
     spread = repartition_by_key(lines, n, key) if key else repartition_even(lines, n)
     return partition_profile(spread)
+
+
+# ---------------------------------------------------------------- stored table
+#
+# The shop's CSV export is stored as a country-partitioned Parquet table
+# registered by location; later jobs look rows up, compact, inventory,
+# vacuum and list the table's history.
+
+RETAIL_PARTITION = "country"
+
+
+def retail_partitioned_ingest(
+    spark: SparkSession, csv_path: str, root: str, table: str, partitions: int = 500
+) -> DataFrame:
+    """Read the invoice-line CSV (header, inferred types), store it with one
+    folder per country under ``root``, register ``table`` there and read it
+    back spread over ``partitions`` partitions."""
+    lines = read_csv_inferred(spark, csv_path)
+    ingest_partitioned(spark, lines, root, table, [RETAIL_PARTITION])
+    return spark.table(table).repartition(partitions)
+
+
+def retail_stock_lookup(spark: SparkSession, table: str, code: str = "30117") -> DataFrame:
+    """Every stored line of one stock code, via a parameterised SQL query."""
+    return lookup(spark, table, "stock_code", code)
+
+
+def retail_compact_by_stock(spark: SparkSession, table: str, root: str) -> DataFrame:
+    """Rewrite the table clustered by stock code within each country and read it back."""
+    compact(spark, table, root, [RETAIL_PARTITION], ["stock_code"])
+    return spark.table(table)
+
+
+def retail_partition_files(spark: SparkSession, root: str) -> DataFrame:
+    """Data files and bytes under each country folder of the stored table."""
+    return partition_files(spark, root, RETAIL_PARTITION)
+
+
+def retail_vacuum(
+    spark: SparkSession, table: str, root: str, retention_hours: float = 168.0, delete: bool = False
+) -> DataFrame:
+    """Files under the table root the table no longer reads, by age; see
+    :func:`tidepool.operators.upkeep.vacuum`."""
+    return vacuum(spark, table, root, retention_hours, delete)
+
+
+def retail_table_history(spark: SparkSession, root: str) -> DataFrame:
+    """Changes made to the stored table, newest first."""
+    return read_history(spark, root).select("version", "time", "operation", "rows", "files")
+
+
+def retail_bucketed_table(
+    spark: SparkSession, tables_root: str, name: str = "retail_lines_bucketed", buckets: int = 16
+) -> DataFrame:
+    """Save the lines as a catalog table with ``buckets`` buckets on stock code,
+    each sorted by invoice number, and read the table back."""
+    lines = _lines(spark, tables_root)
+    rows = lines.count()
+    save_bucketed_table(lines, name, "stock_code", buckets, sort_by=["invoice_no"], rows_hint=rows)
+    return spark.table(name)
