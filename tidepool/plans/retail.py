@@ -15,12 +15,12 @@ from tidepool.functions.dates import (
     parse_timestamp,
     to_utc,
 )
-from tidepool.operators.catalog import lookup, save_bucketed_table
+from tidepool.operators.catalog import create_database, lookup, qualified, save_bucketed_table
 from tidepool.operators.layout import partition_profile, repartition_by_key, repartition_even
 from tidepool.operators.nulls import replace_values
 from tidepool.operators.stats import summary_stats
 from tidepool.operators.upkeep import compact, ingest_partitioned, partition_files, read_history, vacuum
-from tidepool.session import use_utc
+from tidepool.session import use_utc, work_path
 from tidepool.sources.files import read_csv_inferred
 from tidepool.sources.tables import read_table
 
@@ -210,11 +210,18 @@ def retail_table_history(spark: SparkSession, root: str) -> DataFrame:
 
 
 def retail_bucketed_table(
-    spark: SparkSession, tables_root: str, name: str = "retail_lines_bucketed", buckets: int = 16
+    spark: SparkSession,
+    tables_root: str,
+    name: str = "retail_lines_bucketed",
+    db: str = "retail_store",
+    buckets: int = 16,
 ) -> DataFrame:
-    """Save the lines as a catalog table with ``buckets`` buckets on stock code,
-    each sorted by invoice number, and read the table back."""
+    """Save the lines as table ``db.name`` with ``buckets`` buckets on stock
+    code, each sorted by invoice number (replacing an earlier table), and
+    read the table back. A new database is placed under the shared folder."""
     lines = _lines(spark, tables_root)
     rows = lines.count()
-    save_bucketed_table(lines, name, "stock_code", buckets, sort_by=["invoice_no"], rows_hint=rows)
-    return spark.table(name)
+    create_database(spark, db, work_path(spark, f"db-{db}"))
+    target = qualified(db, name)
+    save_bucketed_table(lines, target, "stock_code", buckets, sort_by=["invoice_no"], rows_hint=rows)
+    return spark.table(target)
