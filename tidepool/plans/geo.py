@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidepool.functions.json import CORRUPT_COLUMN, is_json_object
+from tidepool.functions.json import CORRUPT_COLUMN, is_json_object, parse_json
 from tidepool.operators.nested import explode_records, flatten_structs
-from tidepool.sources.files import read_json_documents
+from tidepool.sources.files import read_whole_files, readable_documents
 
 # Declared layout of one document.
 GEO_SCHEMA = T.StructType(
@@ -66,16 +66,16 @@ def geo_docs_read_multiline(spark: SparkSession, docs_path: str) -> DataFrame:
     file text in ``_corrupt_record``; for every other file that column is
     null, even where a field did not fit its type (that field alone is null).
     """
-    docs = read_json_documents(spark, docs_path, GEO_SCHEMA)
-    corrupt = F.col(CORRUPT_COLUMN)
-    return docs.withColumn(CORRUPT_COLUMN, F.when(~is_json_object(corrupt), corrupt))
+    texts = read_whole_files(spark, docs_path)
+    doc = parse_json(F.col("value"), GEO_SCHEMA)
+    fields = [doc.getField(n).alias(n) for n in GEO_SCHEMA.fieldNames()]
+    corrupt = F.when(~is_json_object(F.col("value")), F.col("value")).alias(CORRUPT_COLUMN)
+    return texts.select(*fields, corrupt)
 
 
 def readable_geo_docs(spark: SparkSession, docs_path: str) -> DataFrame:
     """Only documents whose file is one complete JSON object."""
-    docs = read_json_documents(spark, docs_path, GEO_SCHEMA)
-    corrupt = F.col(CORRUPT_COLUMN)
-    return docs.where(corrupt.isNull() | is_json_object(corrupt)).drop(CORRUPT_COLUMN)
+    return readable_documents(spark, docs_path, GEO_SCHEMA)
 
 
 def geo_docs_flatten(spark: SparkSession, docs_path: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidepool.functions.json import CORRUPT_COLUMN, with_corrupt_column
+from tidepool.functions.json import CORRUPT_COLUMN, is_json_object, parse_json, with_corrupt_column
 
 CSV_OPTIONS = {
     "quote": '"',
@@ -166,26 +166,31 @@ def csv_to_json(
 # ---------------------------------------------------------------- documents
 
 
+def read_whole_files(spark: SparkSession, path: str) -> DataFrame:
+    """One row per file under ``path`` (searched recursively) with its whole text in ``value``."""
+    return spark.read.option("recursiveFileLookup", True).text(path, wholetext=True)
+
+
 def read_json_documents(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Whole-file JSON documents (one value spread over many lines per file).
 
-    Every file under ``path`` gives one row; a file that is not one complete
-    JSON object gives a row of nulls with its text in ``_corrupt_record``.
+    Every file under ``path`` gives one row with the declared fields; a file
+    that does not parse gives a row of nulls with its text in
+    ``_corrupt_record``, as does a file with a field that does not fit its
+    type (that field alone is null). Each file is parsed from its text, so
+    the result is the same whichever columns a later step reads.
     """
-    return (
-        spark.read.schema(with_corrupt_column(schema))
-        .option("multiLine", True)
-        .option("recursiveFileLookup", True)
-        .option("mode", "PERMISSIVE")
-        .option("columnNameOfCorruptRecord", CORRUPT_COLUMN)
-        .json(path)
-    )
+    texts = read_whole_files(spark, path)
+    parsed = texts.select("value", parse_json(F.col("value"), schema, keep_corrupt=True).alias("_doc"))
+    corrupt = F.when(F.col("_doc").isNull(), F.col("value")).otherwise(F.col("_doc").getField(CORRUPT_COLUMN))
+    return parsed.select(*[F.col("_doc").getField(n).alias(n) for n in schema.fieldNames()], corrupt.alias(CORRUPT_COLUMN))
 
 
 def readable_documents(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Only the documents that parse as one complete JSON object."""
-    docs = read_json_documents(spark, path, schema)
-    return docs.where(F.col(CORRUPT_COLUMN).isNull()).drop(CORRUPT_COLUMN)
+    """Only the documents whose file is one complete JSON object, typed."""
+    texts = read_whole_files(spark, path).where(is_json_object(F.col("value")))
+    doc = parse_json(F.col("value"), schema)
+    return texts.select(*[doc.getField(n).alias(n) for n in schema.fieldNames()])
 
 
 # ---------------------------------------------------------------- Parquet
