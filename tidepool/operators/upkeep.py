@@ -21,7 +21,7 @@ import math
 import time
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -39,6 +39,7 @@ HISTORY_SCHEMA = T.StructType(
     ]
 )
 TARGET_FILE_BYTES = 128 * 1024 * 1024
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 # Version folders written by this process; vacuum deletes only these.
 _WRITTEN_HERE: set[str] = set()
@@ -129,8 +130,34 @@ def ingest_partitioned(
     spark: SparkSession, df: DataFrame, root: str, table: str, partition_columns: Sequence[str]
 ) -> str:
     """Store ``df`` as a new version of a table with one folder per partition
-    value and register ``table`` by that location, replacing earlier content."""
-    return write_version(spark, df, root, table, partition_columns, "WRITE")
+    value and register ``table`` by that location, replacing earlier content.
+
+    Rows are rebalanced on the partition columns first: adaptive execution
+    gathers each partition value into few tasks and splits a very large
+    value into several, so the number of files stays proportional to size.
+    """
+    balanced = df.hint("rebalance", *partition_columns)
+    return write_version(spark, balanced, root, table, partition_columns, "WRITE")
+
+
+def partition_sizes(spark: SparkSession, location: str, column: str) -> dict[str | None, tuple[int, int]]:
+    """``{value: (files, bytes)}`` for each ``column=value`` folder at ``location``.
+
+    Taken from the file listing alone; the driver already holds one entry
+    per partition in the catalog, so this result has the same bound.
+    """
+    sizes = partition_files(spark, location, column).collect()
+    out: dict[str | None, tuple[int, int]] = {}
+    for r in sizes:
+        value = None if r[column] == NULL_PARTITION else r[column]
+        out[value] = (int(r.file_count), int(r.total_bytes))
+    return out
+
+
+def _in_values(c: Column, values: Sequence[str | None]) -> Column:
+    known = [v for v in values if v is not None]
+    test = c.isin(known) if known else F.lit(False)
+    return test | c.isNull() if None in values else test
 
 
 def compact(
@@ -143,20 +170,41 @@ def compact(
 ) -> str:
     """Rewrite ``table`` into few files per partition, ordered by ``cluster_by``.
 
-    Rows are range-partitioned on the partition columns, then the cluster
-    columns, then every other column: a partition value's rows fill as few
-    tasks as the size target allows, one hot key can still be split across
-    tasks, and each task writes one sorted file per partition value. The
-    number of tasks follows the stored bytes. Content is unchanged: the row
-    count is checked before the table is re-pointed.
+    Partition sizes come from the file listing. A partition no larger than
+    ``target_file_bytes`` goes whole to one task (hashed on the partition
+    column), so it becomes one sorted file. Larger partitions are
+    range-partitioned on the partition column, the cluster columns and then
+    every other column, so each spans about size / target tasks, the rows of
+    one cluster key sit in neighbouring files, and a single very frequent
+    key can still be split across tasks. Content is unchanged: the row count
+    is checked before the table is re-pointed.
     """
     live = table_location(spark, table)
     current = spark.table(table)
-    before_rows, _, before_bytes = _stats(spark, live)
-    tasks = max(1, math.ceil(before_bytes / target_file_bytes))
+    before_rows, _, _ = _stats(spark, live)
     order = list(partition_columns) + list(cluster_by)
     rest = [c for c in current.columns if c not in order]
-    clustered = current.repartitionByRange(tasks, *order, *rest).sortWithinPartitions(*order)
+    pieces: list[DataFrame] = []
+    if len(partition_columns) == 1:
+        key = partition_columns[0]
+        sizes = partition_sizes(spark, live, key)
+        small = [v for v, (_, b) in sizes.items() if b <= target_file_bytes]
+        large = [v for v, (_, b) in sizes.items() if b > target_file_bytes]
+        if small:
+            small_bytes = sum(sizes[v][1] for v in small)
+            tasks = max(1, math.ceil(small_bytes / target_file_bytes))
+            pieces.append(current.where(_in_values(F.col(key), small)).repartition(tasks, key))
+        if large:
+            tasks = sum(math.ceil(sizes[v][1] / target_file_bytes) for v in large)
+            pieces.append(current.where(_in_values(F.col(key), large)).repartitionByRange(tasks, *order, *rest))
+    if not pieces:
+        total = list_files(spark, live).agg(F.coalesce(F.sum("length"), F.lit(0))).first()[0]
+        tasks = max(1, math.ceil(total / target_file_bytes))
+        pieces.append(current.repartitionByRange(tasks, *order, *rest))
+    clustered = pieces[0]
+    for p in pieces[1:]:
+        clustered = clustered.union(p)
+    clustered = clustered.sortWithinPartitions(*order)
     version = _next_version(spark, root)
     location = f"{root.rstrip('/')}/v{version:05d}"
     clustered.write.mode("errorifexists").partitionBy(*partition_columns).parquet(location)
