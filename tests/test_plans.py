@@ -55,6 +55,12 @@ CASES = [
     (catalog.catalog_managed_tables, catalog.MANAGED_TABLES_SQL),
     (catalog.catalog_table_inventory, catalog.TABLE_INVENTORY_SQL),
     (catalog.catalog_empty_tables, catalog.EMPTY_TABLES_SQL),
+    (people.people_age_years, people.AGE_YEARS_SQL),
+    (people.people_height_feet, people.HEIGHT_FEET_SQL),
+    (people.people_nulls_per_row, people.NULLS_PER_ROW_SQL),
+    (people.people_pretty_columns, people.PRETTY_COLUMNS_SQL),
+    (films.films_years_since, films.YEARS_SINCE_SQL),
+    (products.product_aggregate_spec, products.AGGREGATE_SPEC_SQL),
 ]
 
 

@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidepool.functions.text import first_token, lowercase
-from tidepool.operators.columns import col, require_columns
-from tidepool.operators.nulls import fill_numeric, null_count_column, null_counts
+from tidepool.functions.dates import age_years, parse_date
+from tidepool.functions.numeric import unit_convert
+from tidepool.functions.text import first_token, lowercase, prettify_name
+from tidepool.operators.columns import col, prettify_columns, require_columns
+from tidepool.operators.nulls import fill_numeric, null_count_column, null_counts, null_row_histogram
 from tidepool.operators.stats import describe_column, group_mean, most_frequent
 from tidepool.sources.files import load_checked_csv
 from tidepool.sources.tables import read_table
@@ -119,3 +121,60 @@ def people_checked_load(spark: SparkSession, csv_path: str, sep: str = ",") -> D
 
 
 PEOPLE_SQL = "SELECT * FROM people"
+
+
+def people_age_years(spark: SparkSession, tables_root: str, as_of: str | None = None) -> DataFrame:
+    """Fractional age in years (absolute days / 365) at death, or at ``as_of``
+    (default today) when there is no readable death date; dates are
+    ``dd.MM.yyyy`` text and an unreadable birth date gives null."""
+    people = read_table(spark, tables_root, "people")
+    born = parse_date(F.col("date_of_birth"), "dd.MM.yyyy")
+    died = parse_date(F.col("date_of_death"), "dd.MM.yyyy")
+    return people.select(
+        "person_id",
+        "date_of_birth",
+        "date_of_death",
+        age_years(born, died, as_of).alias("age_years"),
+    )
+
+
+_DMY = "CASE WHEN regexp_full_match({c}, '[0-9]{{2}}\\.[0-9]{{2}}\\.[0-9]{{4}}') THEN CAST(try_strptime({c}, '%d.%m.%Y') AS DATE) END"
+
+AGE_YEARS_SQL = f"""
+SELECT person_id, date_of_birth, date_of_death,
+       abs(datediff('day', {_DMY.format(c='date_of_birth')},
+                    coalesce({_DMY.format(c='date_of_death')}, current_date))) / 365.0
+         AS age_years
+FROM people
+"""
+
+
+def people_height_feet(spark: SparkSession, tables_root: str) -> DataFrame:
+    """Height converted from centimetres to feet (factor 0.0328)."""
+    people = read_table(spark, tables_root, "people")
+    return people.select("person_id", "height", unit_convert(F.col("height")).alias("height_feet"))
+
+
+HEIGHT_FEET_SQL = "SELECT person_id, height, height * 0.0328 AS height_feet FROM people"
+
+
+def people_nulls_per_row(spark: SparkSession, tables_root: str) -> DataFrame:
+    """How many people rows have 0, 1, 2, ... empty fields."""
+    return null_row_histogram(read_table(spark, tables_root, "people"))
+
+
+NULLS_PER_ROW_SQL = (
+    "SELECT CAST("
+    + " + ".join(f"CAST({c} IS NULL AS INTEGER)" for c in PEOPLE_COLUMNS)
+    + " AS INTEGER) AS nulls_in_row, count(*) AS rows FROM people GROUP BY 1"
+)
+
+
+def people_pretty_columns(spark: SparkSession, tables_root: str) -> DataFrame:
+    """The people table with display column names: ``birth_name`` becomes ``Birth name``."""
+    return prettify_columns(read_table(spark, tables_root, "people"))
+
+
+PRETTY_COLUMNS_SQL = "SELECT " + ", ".join(
+    f'"{c}" AS "{prettify_name(c)}"' for c in PEOPLE_COLUMNS
+) + " FROM people"

@@ -190,3 +190,23 @@ SELECT count(*) AS orders, avg(CAST(freight AS DOUBLE)) AS freight_mean,
        stddev_samp(CAST(tax_amt AS DOUBLE)) AS tax_stddev, var_samp(CAST(tax_amt AS DOUBLE)) AS tax_variance
 FROM order_headers
 """
+
+
+def product_aggregate_spec(
+    spark: SparkSession, tables_root: str, spec: dict[str, str] | None = None
+) -> DataFrame:
+    """Per product model, aggregates named as column -> function
+    (default: mean list price, weight variance, earliest sell-start date);
+    outputs are named ``<function>_<column>`` in the order given."""
+    spec = spec or {"list_price": "avg", "weight": "variance", "sell_start_date": "min"}
+    p = _products(spark, tables_root)
+    require_columns(p, *spec)
+    named = {f"{fn}_{c}": F.expr(f"{fn}(`{c}`)") for c, fn in spec.items()}
+    return group_aggregates(p, ["product_model_id"], named)
+
+
+AGGREGATE_SPEC_SQL = """
+SELECT product_model_id, avg(list_price) AS avg_list_price, var_samp(CAST(weight AS DOUBLE)) AS variance_weight,
+       min(sell_start_date) AS min_sell_start_date
+FROM products GROUP BY product_model_id
+"""
