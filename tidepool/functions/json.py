@@ -35,6 +35,16 @@ MESSAGE_SCHEMA = T.StructType(
 )
 
 
+def message_fields(*names: str) -> T.StructType:
+    """The message schema cut down to ``names``.
+
+    Parsing with fewer fields gives the same values for those fields (a field
+    that does not fit its type never affects the others) and skips the work
+    of converting the rest.
+    """
+    return T.StructType([MESSAGE_SCHEMA[n] for n in names])
+
+
 def with_corrupt_column(schema: T.StructType, name: str = CORRUPT_COLUMN) -> T.StructType:
     """``schema`` plus a string column that receives the text of bad records."""
     if name in schema.fieldNames():
