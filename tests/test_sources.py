@@ -54,6 +54,7 @@ def test_csv_round_trip_keeps_quotes_and_blanks(spark, scratch):
 
 
 def test_documents_keep_unreadable_files_visible(spark, scratch):
+    # Made-up documents: one good, one cut short, one with a wrongly typed field.
     docs = spark.createDataFrame(
         [("a", '{\n "a": 1,\n "b": "x"\n}'), ("b", '{\n "a": 2,\n "b'), ("c", '{"a": "zz", "b": "q"}')],
         "file_name string, body string",
