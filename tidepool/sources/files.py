@@ -82,14 +82,17 @@ def read_json_inferred(spark: SparkSession, path: str, sampling_ratio: float = 1
 def read_json_permissive(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """JSON lines against ``schema`` keeping every line.
 
-    A line that is not one JSON object has all fields null; a field whose
-    value does not fit its type is null. Either way ``_corrupt_record`` holds
-    the line text. Note that Spark checks only the fields a query reads, so
+    A line that is not one complete JSON object has all fields null (even
+    fields read before the text broke off); a field whose value does not fit
+    its type is null. Either way ``_corrupt_record`` holds the line text. Note that Spark checks only the fields a query reads, so
     select every field when the corrupt column must be exact.
     """
-    return spark.read.schema(with_corrupt_column(schema)).json(
+    raw = spark.read.schema(with_corrupt_column(schema)).json(
         path, mode="PERMISSIVE", columnNameOfCorruptRecord=CORRUPT_COLUMN
     )
+    corrupt = F.col(CORRUPT_COLUMN)
+    complete = corrupt.isNull() | is_json_object(corrupt)
+    return raw.select(*[F.when(complete, F.col(n)).alias(n) for n in schema.fieldNames()], corrupt)
 
 
 def read_json_failfast(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
