@@ -61,6 +61,7 @@ CASES = [
     (people.people_pretty_columns, people.PRETTY_COLUMNS_SQL),
     (films.films_years_since, films.YEARS_SINCE_SQL),
     (products.product_aggregate_spec, products.AGGREGATE_SPEC_SQL),
+    (people.people_by_first_name, people.BY_FIRST_NAME_SQL),
 ]
 
 
@@ -151,3 +152,9 @@ def test_stock_lookup_pushes_filter(spark, tables_root, scratch):
     assert retail.retail_stock_lookup(spark, "plan_retail", "30117A").count() == lines.where(
         "stock_code = '30117A'"
     ).count()
+
+
+def test_people_by_first_name_is_sorted(spark, tables_root):
+    rows = people.people_by_first_name(spark, tables_root).collect()
+    keys = [(r.first_name is not None, r.first_name or "", r.person_id) for r in rows]
+    assert keys == sorted(keys)

@@ -10,6 +10,7 @@ from tidepool.functions.numeric import unit_convert
 from tidepool.functions.text import first_token, lowercase, prettify_name
 from tidepool.operators.columns import col, prettify_columns, require_columns
 from tidepool.operators.nulls import fill_numeric, null_count_column, null_counts, null_row_histogram
+from tidepool.operators.ranking import sort_rows
 from tidepool.operators.stats import describe_column, group_mean, most_frequent
 from tidepool.sources.files import load_checked_csv
 from tidepool.sources.tables import read_table
@@ -178,3 +179,18 @@ def people_pretty_columns(spark: SparkSession, tables_root: str) -> DataFrame:
 PRETTY_COLUMNS_SQL = "SELECT " + ", ".join(
     f'"{c}" AS "{prettify_name(c)}"' for c in PEOPLE_COLUMNS
 ) + " FROM people"
+
+
+def people_by_first_name(spark: SparkSession, tables_root: str) -> DataFrame:
+    """Every person with their first name, in ascending first-name order
+    (nulls first, then by id), as a globally sorted table."""
+    people = read_table(spark, tables_root, "people")
+    named = people.select("person_id", "name", first_token(F.col("name")).alias("first_name"))
+    return sort_rows(named, ["first_name", "person_id"])
+
+
+BY_FIRST_NAME_SQL = """
+SELECT person_id, name,
+       CASE WHEN strpos(name, ' ') > 0 THEN substr(name, 1, strpos(name, ' ') - 1) ELSE name END AS first_name
+FROM people ORDER BY first_name NULLS FIRST, person_id
+"""
