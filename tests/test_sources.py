@@ -94,3 +94,5 @@ def test_jdbc_list_and_copy(spark, scratch):
     spark.range(1, 21).write.format("jdbc").options(**options).option("dbtable", "APP.KEYS").save()
     sliced = jdbc.read_remote_table(spark, options, '"APP"."KEYS"', "id", 4)
     assert sliced.rdd.getNumPartitions() == 4 and sliced.count() == 20
+    auto = jdbc.read_remote_table(spark, options, '"APP"."KEYS"', "auto", 4)
+    assert auto.rdd.getNumPartitions() == 4 and sorted(r.id for r in auto.collect()) == list(range(1, 21))
