@@ -96,3 +96,11 @@ def test_jdbc_list_and_copy(spark, scratch):
     assert sliced.rdd.getNumPartitions() == 4 and sliced.count() == 20
     auto = jdbc.read_remote_table(spark, options, '"APP"."KEYS"', "auto", 4)
     assert auto.rdd.getNumPartitions() == 4 and sorted(r.id for r in auto.collect()) == list(range(1, 21))
+
+
+def test_checked_csv_with_other_separator(spark, scratch):
+    df = spark.createDataFrame([("p1", "Ann; Lee", 170), ("p2", None, None)], "person_id string, name string, height int")
+    path = f"{scratch}/people.csv"
+    files.write_csv(df.coalesce(1), path, sep=";")
+    back = files.load_checked_csv(spark, path, df.schema, sep=";")
+    assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, df.collect()), key=str)

@@ -41,3 +41,12 @@ def test_ingest_compact_inventory_vacuum_history(spark, scratch):
 
     history = [(r.version, r.operation) for r in upkeep.read_history(spark, root).collect()]
     assert history == [(3, "VACUUM"), (2, "OPTIMIZE"), (1, "WRITE")]
+
+
+def test_country_filter_prunes_partitions(spark, scratch):
+    root, table = f"{scratch}/retail", "pruned_retail"
+    upkeep.ingest_partitioned(spark, lines(spark), root, table, ["country"])
+    one = spark.table(table).where(F.col("country") == "Côte d'Ivoire")
+    plan = one._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters" in plan and "Côte d'Ivoire" in plan
+    assert one.count() == 40 and {r.country for r in one.collect()} == {"Côte d'Ivoire"}
