@@ -104,3 +104,11 @@ def test_checked_csv_with_other_separator(spark, scratch):
     files.write_csv(df.coalesce(1), path, sep=";")
     back = files.load_checked_csv(spark, path, df.schema, sep=";")
     assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, df.collect()), key=str)
+
+
+def test_stored_split_keeps_corrupt_column_exact_under_pruning(spark, lines_path, scratch):
+    lines = files.split_json_lines(spark, lines_path, SCHEMA, f"{scratch}/split3").lines
+    assert lines.where("_corrupt_record IS NOT NULL").select("a").count() == 2
+    assert sorted(map(tuple, lines.select("b", "_corrupt_record").collect()), key=str) == sorted(
+        [("x", None), ("y", LINES[1]), (None, LINES[2])], key=str
+    )

@@ -102,8 +102,11 @@ def read_json_failfast(spark: SparkSession, path: str, schema: T.StructType) ->
 
 @dataclass
 class SplitJson:
-    """The outcome of :func:`split_json_lines`."""
+    """The outcome of :func:`split_json_lines`: every line as parsed
+    (``lines``, with ``_corrupt_record``), the good records, and the
+    quarantined line texts with their location."""
 
+    lines: DataFrame
     good: DataFrame
     quarantine: DataFrame
     location: str
@@ -127,9 +130,10 @@ def split_json_lines(spark: SparkSession, path: str, schema: T.StructType, out_p
         with_corrupt_column(schema).fields + [T.StructField(STATUS_COLUMN, T.StringType())]
     )
     stored = spark.read.schema(stored_schema).parquet(out_path)
+    lines = stored.drop(STATUS_COLUMN)
     good = stored.where(F.col(STATUS_COLUMN) == "good").select(*schema.fieldNames())
     bad = stored.where(F.col(STATUS_COLUMN) == "bad").select(F.col(CORRUPT_COLUMN).alias("value"))
-    return SplitJson(good=good, quarantine=bad, location=f"{out_path}/{STATUS_COLUMN}=bad")
+    return SplitJson(lines=lines, good=good, quarantine=bad, location=f"{out_path}/{STATUS_COLUMN}=bad")
 
 
 def read_json_drop_malformed(spark: SparkSession, path: str, schema: T.StructType, out_path: str) -> DataFrame:
