@@ -141,3 +141,20 @@ def test_bucketed_table_groups_without_shuffle(spark, scratch):
     plan = grouped._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan
     assert sorted(tuple(r) for r in grouped.collect()) == sorted(tuple(r) for r in df.groupBy("code").count().collect())
+
+
+def test_bucketed_table_splits_a_hot_key_over_tasks(spark, scratch):
+    catalog.create_database(spark, "bucket_hot", f"{scratch}/db")
+    # Made-up lines where code '0' holds half of all rows.
+    rows = [("0" if i % 2 else str(i % 11), i) for i in range(400)]
+    df = spark.createDataFrame(rows, "code string, n int")
+    catalog.save_bucketed_table(df, "bucket_hot.t", "code", 4, sort_by=["n"], target_rows_per_file=50, rows_hint=400)
+    table = spark.table("bucket_hot.t")
+    assert sorted(map(tuple, table.collect())) == sorted(map(tuple, df.collect()))
+    files = table.select(F.input_file_name().alias("f"), "code").distinct()
+    hot_files = files.where("code = '0'").count()
+    assert hot_files > 1
+    buckets_per_file = files.groupBy("f").agg(F.countDistinct(F.pmod(F.hash("code"), F.lit(4))).alias("b"))
+    assert buckets_per_file.where("b > 1").count() == 0
+    grouped = table.groupBy("code").count()
+    assert "Exchange" not in grouped._jdf.queryExecution().executedPlan().toString()

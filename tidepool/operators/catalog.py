@@ -151,15 +151,28 @@ def save_bucketed_table(
 ) -> None:
     """Save ``df`` as catalog table ``name`` hashed into ``buckets`` buckets on ``key``.
 
-    Rows are first hash-partitioned into a multiple of the bucket count, so
-    every writing task holds exactly one bucket and writes one sorted file;
-    the multiple grows with the data (``rows_hint``) to keep files bounded.
+    Rows are first placed so that every writing task holds rows of a single
+    bucket and writes one sorted file. When the data (``rows_hint``) needs
+    several files per bucket, each bucket's rows are spread over that many
+    tasks by a deterministic salt from the whole row, so a key holding a
+    large share of the rows is split across tasks instead of landing in one.
     A later aggregation grouped on ``key`` reads the buckets without a shuffle.
     """
     per_bucket = 1
     if rows_hint is not None:
         per_bucket = max(1, math.ceil(rows_hint / (buckets * target_rows_per_file)))
-    writer = df.repartition(buckets * per_bucket, key).write.mode("overwrite").format("parquet").bucketBy(buckets, key)
+    if per_bucket == 1:
+        placed = df.repartition(buckets, key)
+    else:
+        # The same hash Spark uses to assign buckets, so sub-tasks never mix buckets.
+        bucket = F.pmod(F.hash(F.col(key)), F.lit(buckets))
+        salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(per_bucket))
+        placed = (
+            df.withColumn("_slot", bucket * F.lit(per_bucket) + salt)
+            .repartitionByRange(buckets * per_bucket, "_slot")
+            .drop("_slot")
+        )
+    writer = placed.write.mode("overwrite").format("parquet").bucketBy(buckets, key)
     if sort_by:
         writer = writer.sortBy(*sort_by)
     writer.saveAsTable(name)
