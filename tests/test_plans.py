@@ -62,6 +62,8 @@ CASES = [
     (films.films_years_since, films.YEARS_SINCE_SQL),
     (products.product_aggregate_spec, products.AGGREGATE_SPEC_SQL),
     (people.people_by_first_name, people.BY_FIRST_NAME_SQL),
+    (feed.feed_late_records, feed.LATE_RECORDS_SQL),
+    (people.people_birth_dates, people.BIRTH_DATES_SQL),
 ]
 
 

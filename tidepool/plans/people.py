@@ -194,3 +194,23 @@ SELECT person_id, name,
        CASE WHEN strpos(name, ' ') > 0 THEN substr(name, 1, strpos(name, ' ') - 1) ELSE name END AS first_name
 FROM people ORDER BY first_name NULLS FIRST, person_id
 """
+
+
+def people_birth_dates(spark: SparkSession, tables_root: str, pattern: str = "dd.MM.yyyy") -> DataFrame:
+    """Birth and death dates parsed from text; year-only, unpadded, impossible
+    or prefixed text gives null, so unreadable dates stay visible."""
+    people = read_table(spark, tables_root, "people")
+    return people.select(
+        "person_id",
+        "date_of_birth",
+        parse_date(F.col("date_of_birth"), pattern).alias("birth_date"),
+        "date_of_death",
+        parse_date(F.col("date_of_death"), pattern).alias("death_date"),
+    )
+
+
+BIRTH_DATES_SQL = f"""
+SELECT person_id, date_of_birth, {_DMY.format(c='date_of_birth')} AS birth_date,
+       date_of_death, {_DMY.format(c='date_of_death')} AS death_date
+FROM people
+"""
