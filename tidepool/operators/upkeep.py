@@ -2,15 +2,17 @@
 
 Layout under a table root::
 
-    <root>/v00001/<col>=<value>/part-*.parquet   data written by version 1
-    <root>/v00002/...                            a later rewrite (compaction)
+    <root>/v00001-<id>/<col>=<value>/part-*.parquet   data written by version 1
+    <root>/v00002-<id>/...                            a later rewrite (compaction)
     <root>/_history/                             change log (Parquet)
 
 The catalog table points at one version folder. A rewrite goes to a new
 folder, its row count is checked against the live table, and only then is
 the table re-pointed, so readers see the old or the new files, never a mix.
 Old folders stay until :func:`vacuum` finds them unread and older than the
-retention period. One writer per table is assumed. Folder names beginning
+retention period. Every write attempt gets a folder of its own, so a
+retried job never meets the remains of a failed one; those remains are
+simply unread files for vacuum. One writer per table is assumed. Folder names beginning
 with ``_`` or ``.`` are skipped by Spark's file listing, which keeps the
 change log out of the data.
 """
@@ -19,6 +21,7 @@ from __future__ import annotations
 
 import math
 import time
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -72,6 +75,10 @@ def _next_version(spark: SparkSession, root: str) -> int:
     return 1 if latest is None else int(latest) + 1
 
 
+def _version_folder(root: str, version: int) -> str:
+    return f"{root.rstrip('/')}/v{version:05d}-{uuid.uuid4().hex[:8]}"
+
+
 def append_history(spark: SparkSession, root: str, version: int, operation: str, rows: int, files: int, location: str) -> None:
     entry = spark.createDataFrame(
         [(version, None, operation, rows, files, location)], HISTORY_SCHEMA
@@ -117,7 +124,7 @@ def write_version(
     """Write ``df`` as the table's next version folder, point ``table`` at it
     and log the change. Returns the new location."""
     version = _next_version(spark, root)
-    location = f"{root.rstrip('/')}/v{version:05d}"
+    location = _version_folder(root, version)
     df.write.mode("errorifexists").partitionBy(*partition_columns).parquet(location)
     _WRITTEN_HERE.add(normalise_path(location))
     rows, files, _ = _stats(spark, location)
@@ -206,7 +213,7 @@ def compact(
         clustered = clustered.union(p)
     clustered = clustered.sortWithinPartitions(*order)
     version = _next_version(spark, root)
-    location = f"{root.rstrip('/')}/v{version:05d}"
+    location = _version_folder(root, version)
     clustered.write.mode("errorifexists").partitionBy(*partition_columns).parquet(location)
     _WRITTEN_HERE.add(normalise_path(location))
     after_rows, after_files, _ = _stats(spark, location)
@@ -261,7 +268,7 @@ def vacuum(
     live = normalise_path(table_location(spark, table))
     cutoff = time.time() - retention_hours * 3600.0
     files = list_files(spark, root).withColumn("path", F.regexp_replace("path", "^file:/+", "/"))
-    folder = F.regexp_extract(F.col("path"), "^(.*/v[0-9]+)/", 1)
+    folder = F.regexp_extract(F.col("path"), "^(.*/v[0-9]+-[0-9a-f]+)/", 1)
     status = (
         F.when(F.col("path").startswith(live + "/"), F.lit("live"))
         .when(F.unix_seconds(F.col("modificationTime")) >= F.lit(int(cutoff)), F.lit("retained"))
