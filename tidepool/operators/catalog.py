@@ -26,9 +26,14 @@ def schema_ddl(schema: T.StructType, skip: Sequence[str] = ()) -> str:
     return ", ".join(f"{quote(f.name)} {f.dataType.simpleString()}" for f in schema.fields if f.name not in skip)
 
 
+def sql_text(value: str) -> str:
+    """A SQL string literal for ``value``."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def create_database(spark: SparkSession, db: str, location: str | None = None) -> None:
     """Create database ``db`` if absent (optionally at an explicit location)."""
-    where = f" LOCATION '{location}'" if location else ""
+    where = f" LOCATION {sql_text(location)}" if location else ""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote(db)}{where}")
 
 
@@ -108,13 +113,13 @@ def register_external_table(
     Dropping an external table never deletes its files.
     """
     parts = list(partition_columns)
-    cols = schema_ddl(schema, skip=()) if not parts else ", ".join(
-        [f"{quote(f.name)} {f.dataType.simpleString()}" for f in schema.fields if f.name not in parts]
-        + [f"{quote(p)} {schema[p].dataType.simpleString()}" for p in parts]
+    # Partition columns come last, as Spark lays out partitioned tables.
+    cols = ", ".join(
+        [schema_ddl(schema, skip=parts)] + [f"{quote(p)} {schema[p].dataType.simpleString()}" for p in parts]
     )
     partitioned = f" PARTITIONED BY ({', '.join(quote(p) for p in parts)})" if parts else ""
     spark.sql(f"DROP TABLE IF EXISTS {name}")
-    spark.sql(f"CREATE TABLE {name} ({cols}) USING {file_format}{partitioned} LOCATION '{location}'")
+    spark.sql(f"CREATE TABLE {name} ({cols}) USING {file_format}{partitioned} LOCATION {sql_text(location)}")
     if parts:
         spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
 
