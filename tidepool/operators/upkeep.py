@@ -174,6 +174,7 @@ def compact(
     partition_columns: Sequence[str],
     cluster_by: Sequence[str],
     target_file_bytes: int = TARGET_FILE_BYTES,
+    bloom_filters: bool = True,
 ) -> str:
     """Rewrite ``table`` into few files per partition, ordered by ``cluster_by``.
 
@@ -183,8 +184,10 @@ def compact(
     range-partitioned on the partition column, the cluster columns and then
     every other column, so each spans about size / target tasks, the rows of
     one cluster key sit in neighbouring files, and a single very frequent
-    key can still be split across tasks. Content is unchanged: the row count
-    is checked before the table is re-pointed.
+    key can still be split across tasks. With ``bloom_filters`` the files
+    also carry Parquet bloom filters on the cluster columns, so equality
+    lookups skip row groups that cannot hold the key. Content is unchanged:
+    the row count is checked before the table is re-pointed.
     """
     live = table_location(spark, table)
     current = spark.table(table)
@@ -214,7 +217,11 @@ def compact(
     clustered = clustered.sortWithinPartitions(*order)
     version = _next_version(spark, root)
     location = _version_folder(root, version)
-    clustered.write.mode("errorifexists").partitionBy(*partition_columns).parquet(location)
+    writer = clustered.write.mode("errorifexists").partitionBy(*partition_columns)
+    if bloom_filters:
+        for c in cluster_by:
+            writer = writer.option(f"parquet.bloom.filter.enabled#{c}", "true")
+    writer.parquet(location)
     _WRITTEN_HERE.add(normalise_path(location))
     after_rows, after_files, _ = _stats(spark, location)
     if after_rows != before_rows:
