@@ -65,7 +65,7 @@ def load_checked_csv(
     return read_csv_with_schema(spark, path, schema, sep=sep, multi_line=multi_line)
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "overwrite", sep: str = ",") -> None:
+def write_csv(df: DataFrame, path: str, mode: str = "errorifexists", sep: str = ",") -> None:
     """Write CSV with a header line, quoting as the readers here expect."""
     df.write.options(**CSV_OPTIONS).mode(mode).csv(path, header=True, sep=sep)
 
@@ -112,7 +112,9 @@ class SplitJson:
     location: str
 
 
-def split_json_lines(spark: SparkSession, path: str, schema: T.StructType, out_path: str) -> SplitJson:
+def split_json_lines(
+    spark: SparkSession, path: str, schema: T.StructType, out_path: str, mode: str = "errorifexists"
+) -> SplitJson:
     """Separate well-formed JSON lines from malformed ones in a single pass.
 
     Every line is parsed against the full schema once and written, in one
@@ -121,11 +123,12 @@ def split_json_lines(spark: SparkSession, path: str, schema: T.StructType, out_p
     ``_corrupt_record``. Because the split is stored, later steps that read
     only some columns still see exactly the good records (Spark would
     otherwise check only the columns a query reads). Good plus bad equals the
-    number of input lines, and no line is in both.
+    number of input lines, and no line is in both. ``mode="overwrite"``
+    replaces an earlier split at ``out_path``.
     """
     parsed = read_json_permissive(spark, path, schema)
     status = F.when(F.col(CORRUPT_COLUMN).isNull(), F.lit("good")).otherwise(F.lit("bad"))
-    parsed.withColumn(STATUS_COLUMN, status).write.mode("overwrite").partitionBy(STATUS_COLUMN).parquet(out_path)
+    parsed.withColumn(STATUS_COLUMN, status).write.mode(mode).partitionBy(STATUS_COLUMN).parquet(out_path)
     stored_schema = T.StructType(
         with_corrupt_column(schema).fields + [T.StructField(STATUS_COLUMN, T.StringType())]
     )
@@ -141,18 +144,18 @@ def read_json_drop_malformed(spark: SparkSession, path: str, schema: T.StructTyp
     return split_json_lines(spark, path, schema, out_path).good
 
 
-def write_json_lines(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write JSON lines; ``mode="errorifexists"`` fails when the path exists."""
+def write_json_lines(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write JSON lines; fails when the path exists unless ``mode="overwrite"``."""
     df.write.mode(mode).json(path)
 
 
-def write_text_lines(df: DataFrame, column: str, path: str, mode: str = "overwrite") -> None:
+def write_text_lines(df: DataFrame, column: str, path: str, mode: str = "errorifexists") -> None:
     """Write one string column as plain text, one value per line."""
     df.select(F.col(column).alias("value")).write.mode(mode).text(path)
 
 
 def json_round_trip(
-    df: DataFrame, path: str, schema: T.StructType, mode: str = "overwrite"
+    df: DataFrame, path: str, schema: T.StructType, mode: str = "errorifexists"
 ) -> DataFrame:
     """Write ``df`` as JSON lines and read the files back with ``schema``."""
     write_json_lines(df, path, mode)
@@ -164,7 +167,7 @@ def csv_to_json(
     csv_path: str,
     schema: T.StructType,
     json_path: str,
-    mode: str = "overwrite",
+    mode: str = "errorifexists",
 ) -> DataFrame:
     """Read a CSV file with a declared schema, store it as JSON lines and read those back."""
     return json_round_trip(read_csv_with_schema(spark, csv_path, schema), json_path, schema, mode)
@@ -203,7 +206,7 @@ def readable_documents(spark: SparkSession, path: str, schema: T.StructType) ->
 # ---------------------------------------------------------------- Parquet
 
 
-def parquet_round_trip(df: DataFrame, path: str, schema: T.StructType, mode: str = "overwrite") -> DataFrame:
+def parquet_round_trip(df: DataFrame, path: str, schema: T.StructType, mode: str = "errorifexists") -> DataFrame:
     """Store ``df`` as Parquet and read the files back with a declared schema."""
     df.write.mode(mode).parquet(path)
     return df.sparkSession.read.schema(schema).parquet(path)
