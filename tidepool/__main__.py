@@ -28,7 +28,7 @@ def main(argv: list[str] | None = None) -> int:
     if not module_name:
         parser.error("give the job as MODULE.JOB")
     job = getattr(importlib.import_module(f"tidepool.plans.{module_name}"), job_name)
-    spark = SparkSession.builder.appName(f"tidepool {args.job}").getOrCreate()
+    spark = SparkSession.builder.appName(f"tidepool {args.job}").config("spark.ui.enabled", "false").getOrCreate()
     result = job(spark, args.tables_root)
     if args.output:
         writer = result.write.mode("overwrite").format(args.format)
