@@ -158,3 +158,9 @@ def test_bucketed_table_splits_a_hot_key_over_tasks(spark, scratch):
     assert buckets_per_file.where("b > 1").count() == 0
     grouped = table.groupBy("code").count()
     assert "Exchange" not in grouped._jdf.queryExecution().executedPlan().toString()
+
+
+def test_summary_stats_rejects_text_columns(spark):
+    df = spark.createDataFrame([("a", 1)], "s string, n int")
+    with pytest.raises(ValueError, match="numeric"):
+        stats.summary_stats(df, ["s", "n"])

@@ -12,6 +12,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidepool.operators.columns import col, require_columns
 
@@ -129,9 +130,13 @@ def summary_stats(df: DataFrame, columns: Sequence[str], relative_error: float =
     """count, mean, sample stddev, min, approximate quartiles and max per column.
 
     One row per statistic, one double column per input column, all from one
-    aggregate pass (quartiles use a mergeable quantile sketch).
+    aggregate pass (quartiles use a mergeable quantile sketch). Columns must
+    be numeric.
     """
     require_columns(df, *columns)
+    text = [c for c in columns if not isinstance(df.schema[c].dataType, T.NumericType)]
+    if text:
+        raise ValueError(f"summary statistics need numeric columns; not numeric: {text}")
     acc = accuracy_for(relative_error)
     aggs = []
     for i, c in enumerate(columns):
