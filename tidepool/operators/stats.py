@@ -113,8 +113,10 @@ def approx_medians(
 
 
 def describe_column(df: DataFrame, name: str) -> DataFrame:
-    """count, mean, sample stddev, min and max of one checked column as doubles."""
+    """count, mean, sample stddev, min and max of one checked numeric column as doubles."""
     require_columns(df, name)
+    if not isinstance(df.schema[name].dataType, T.NumericType):
+        raise ValueError(f"column {name!r} is not numeric")
     c = col(name)
     one = df.agg(
         F.count(c).cast("double").alias("count"),
