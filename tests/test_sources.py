@@ -112,3 +112,10 @@ def test_stored_split_keeps_corrupt_column_exact_under_pruning(spark, lines_path
     assert sorted(map(tuple, lines.select("b", "_corrupt_record").collect()), key=str) == sorted(
         [("x", None), ("y", LINES[1]), (None, LINES[2])], key=str
     )
+
+
+def test_json_column_inferred(spark, scratch):
+    df = spark.createDataFrame([('{"k": 69, "s": "a"}',), ('{"k": 2}',), (None,)], "props string")
+    got = files.json_column_inferred(df, "props", f"{scratch}/props")
+    assert got.columns == ["k", "s"] and dict(got.dtypes)["k"] == "bigint"
+    assert sorted(map(tuple, got.collect()), key=str) == [(2, None), (69, "a")]

@@ -79,6 +79,18 @@ def read_json_inferred(spark: SparkSession, path: str, sampling_ratio: float = 1
     return spark.read.json(path, samplingRatio=sampling_ratio)
 
 
+def json_column_inferred(df: DataFrame, column: str, stage_path: str, sampling_ratio: float = 1.0) -> DataFrame:
+    """A table from a column of JSON text, with a schema inferred from the values.
+
+    Spark infers JSON schemas only when reading files, so the non-null values
+    are first landed as text lines under ``stage_path`` (a new folder); the
+    lines are then read as JSON with inference.
+    """
+    texts = df.where(F.col(column).isNotNull()).select(F.col(column).alias("value"))
+    texts.write.mode("errorifexists").text(stage_path)
+    return read_json_inferred(df.sparkSession, stage_path, sampling_ratio)
+
+
 def read_json_permissive(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """JSON lines against ``schema`` keeping every line.
 
