@@ -160,3 +160,11 @@ def test_people_by_first_name_is_sorted(spark, tables_root):
     rows = people.people_by_first_name(spark, tables_root).collect()
     keys = [(r.first_name is not None, r.first_name or "", r.person_id) for r in rows]
     assert keys == sorted(keys)
+
+
+def test_feed_json_infer_reads_every_value(spark, tables_root):
+    inferred = feed.feed_json_infer(spark, tables_root)
+    records = spark.read.parquet(f"{tables_root}/feed_records.parquet")
+    non_blank = records.where(F.col("value").isNotNull() & (F.trim("value") != "")).count()
+    assert inferred.count() == non_blank
+    assert {"hashTags", "id", "createdAt", "_corrupt_record"} <= set(inferred.columns)
