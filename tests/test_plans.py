@@ -107,6 +107,18 @@ def test_job_matches_sql(spark, tables_root, job, sql):
     assert normalised(got.collect()) == normalised(want)
 
 
+ODD_TABLES = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+
+
+@pytest.mark.skipif(not os.path.isdir(ODD_TABLES), reason="no table copy with odd rows beside the scale folders")
+@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
+def test_job_matches_sql_on_odd_rows(spark, job, sql):
+    got = job(spark, ODD_TABLES)
+    cols, want = run_sql(ODD_TABLES, sql)
+    assert got.columns == cols
+    assert normalised(got.collect()) == normalised(want)
+
+
 def test_vote_column_medians_within_rank_error(spark, tables_root):
     ratings = spark.read.parquet(f"{tables_root}/film_ratings.parquet")
     got = {r.column_name: r.approx_median for r in films.vote_column_medians(spark, tables_root, 0.25).collect()}
