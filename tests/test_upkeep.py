@@ -50,3 +50,27 @@ def test_country_filter_prunes_partitions(spark, scratch):
     plan = one._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters" in plan and "Côte d'Ivoire" in plan
     assert one.count() == 40 and {r.country for r in one.collect()} == {"Côte d'Ivoire"}
+
+
+def test_compaction_range_splits_large_partitions(spark, scratch):
+    root, table = f"{scratch}/retail", "big_retail"
+    # Made-up lines: one country with most rows and one stock code with a third of them.
+    rows = [(f"{i}", "7" if i % 3 == 0 else f"{i % 40:02d}", i % 5, "Big" if i % 10 else "Small") for i in range(3000)]
+    df = spark.createDataFrame(rows, "invoice_no string, stock_code string, quantity int, country string")
+    upkeep.ingest_partitioned(spark, df.repartition(8), root, table, ["country"])
+    upkeep.compact(spark, table, root, ["country"], ["stock_code"], target_file_bytes=4000)
+    after = spark.table(table)
+    assert sorted(map(tuple, after.collect())) == sorted(map(tuple, df.select(*after.columns).collect()))
+    live = upkeep.list_files(spark, upkeep.table_location(spark, table)).collect()
+    big = [f.path for f in live if "country=Big/" in f.path]
+    small = [f.path for f in live if "country=Small/" in f.path]
+    assert len(big) > 1 and len(small) >= 1
+    ranges = []
+    for path in big:
+        codes = [r.stock_code for r in spark.read.parquet(path).select("stock_code").collect()]
+        assert codes == sorted(codes)
+        ranges.append((codes[0], codes[-1]))
+    # Files of the large partition cover ordered, non-overlapping code ranges
+    # (a code may continue into the next file when it is split).
+    ranges.sort()
+    assert all(a[1] <= b[0] for a, b in zip(ranges, ranges[1:]))
