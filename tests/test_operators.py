@@ -164,3 +164,12 @@ def test_summary_stats_rejects_text_columns(spark):
     df = spark.createDataFrame([("a", 1)], "s string, n int")
     with pytest.raises(ValueError, match="numeric"):
         stats.summary_stats(df, ["s", "n"])
+
+
+def test_complete_messages_keeps_whole_objects_only(spark):
+    from tidepool.operators.messages import complete_messages
+
+    # Made-up log values: whole objects (one with a wrongly typed field), junk, cut text, null.
+    values = ['{"id": 1}', "{}", '{"id": "x"}', "ping", '{"id": 2, "place": {"name": ', "", None, "[1]"]
+    df = spark.createDataFrame([(v,) for v in values], "value string")
+    assert sorted(r.value for r in complete_messages(df).collect()) == sorted(['{"id": 1}', "{}", '{"id": "x"}'])

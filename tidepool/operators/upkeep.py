@@ -191,7 +191,7 @@ def compact(
     """
     live = table_location(spark, table)
     current = spark.table(table)
-    before_rows, _, _ = _stats(spark, live)
+    before_rows = spark.read.parquet(live).count()
     order = list(partition_columns) + list(cluster_by)
     rest = [c for c in current.columns if c not in order]
     pieces: list[DataFrame] = []
