@@ -108,8 +108,10 @@ def test_repartition_by_key_keeps_keys_together(spark):
     assert len(keys) == len(set(keys)) == 7
     assert spread.rdd.getNumPartitions() <= 4
     even = layout.repartition_even(df, 5)
-    sizes = [r.rows for r in layout.partition_profile(even).collect()]
+    profile = layout.partition_profile(even).collect()
+    sizes = [r.rows for r in profile]
     assert len(sizes) == 5 and sum(sizes) == 200 and max(sizes) - min(sizes) <= 1
+    assert abs(sum(r.share for r in profile) - 1.0) < 1e-9
 
 
 def test_empty_tables_leaves_views_and_external_tables(spark, scratch):

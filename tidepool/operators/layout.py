@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidepool.operators.columns import col, require_columns
@@ -20,13 +20,17 @@ def repartition_by_key(df: DataFrame, n: int, *keys: str) -> DataFrame:
 
 
 def partition_profile(df: DataFrame) -> DataFrame:
-    """Rows held by each partition of ``df`` (empty partitions do not appear).
+    """Rows held by each partition of ``df`` and their share of all rows
+    (empty partitions do not appear).
 
     Each partition counts its own rows before the tiny shuffle, so this costs
-    one pass and no data movement.
+    one pass and no data movement; the share is taken over the per-partition
+    counts, one row per partition.
     """
-    return (
+    counts = (
         df.select(F.spark_partition_id().alias("partition_id"))
         .groupBy("partition_id")
         .agg(F.count(F.lit(1)).alias("rows"))
     )
+    total = F.sum("rows").over(Window.partitionBy())
+    return counts.withColumn("share", F.col("rows") / total)
