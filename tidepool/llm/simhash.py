@@ -70,7 +70,7 @@ def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
 def links(prints: DataFrame, max_distance: int = 2) -> DataFrame:
     """Edges ``(u, v)`` that connect exactly the fingerprints linked at ``max_distance`` bits or fewer.
 
-    ``prints`` has distinct values in ``print``. Each fingerprint is cut into
+    ``prints`` has them in ``print``; repeats change nothing. Each fingerprint is cut into
     segments; every segment is replaced in turn by the values one bit away, and
     the changed fingerprint is looked up in a table that all of them share. Two
     fingerprints two bits apart meet in the table where each has changed one of
@@ -111,7 +111,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int =
     """
     rows = stored(fingerprints(docs, shingle_words), "fingerprints")
     prints = rows.groupBy("print").agg(F.min("doc_id").alias("first"))
-    roots = components(links(prints.select("print"), max_distance) if max_distance else rows.selectExpr("print u", "print v").limit(0))
+    roots = components(links(rows.select("print"), max_distance) if max_distance else rows.selectExpr("print u", "print v").limit(0))
     grouped = prints.join(roots, prints["print"] == roots["node"], "left")
     grouped = stored(grouped.select("print", "first", F.coalesce("root", "print").alias("root")), "print-roots")
     ids = grouped.groupBy("root").agg(F.min("first").alias("component_id"))
