@@ -67,7 +67,8 @@ def best_paths(messages: DataFrame, per_tree: int = 1) -> DataFrame:
     leaves = reached.join(parents, "message_id", "left_anti").withColumn("rank", F.row_number().over(order))
     paths = leaves.where(F.col("rank") <= per_tree).select(F.col("message_id").alias("leaf_id"), "message_id")
     for jump in reversed(jumps):
-        paths = paths.union(paths.join(jump, "message_id").select("leaf_id", F.col("up").alias("message_id")))
+        both = F.explode(F.array("message_id", "up")).alias("message_id")
+        paths = paths.join(jump, "message_id", "left").select("leaf_id", both).where("message_id is not null")
     return paths.join(reached.select("message_id", "depth"), "message_id").select("leaf_id", "message_id", "depth")
 
 
