@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 from tidepool.llm.storage import stored
 
 K1, B = 1.2, 0.75
-SHARD_ROWS = 30_000
+SHARD_ROWS = 12_000
 BLOCK_ROWS = 128
 #: Terms in more than this share of a shard's rows are scored last, and only where they can still matter.
-FREQUENT = 0.05
+FREQUENT = 0.3
 KEPT_TERMS = 400_000
 BLOCK_CHARS = 1 << 20
 STATISTICS, ROWS, QUERIES = range(3)
@@ -82,7 +82,8 @@ class ShardIndex:
         by_term = np.argsort(number.astype(np.int64) * len(ids) + rows, kind="stable")
         self.rows, self.scores = rows[by_term], scores[by_term]
         self.starts = np.searchsorted(number[by_term], np.arange(len(self.terms) + 1))
-        often = np.flatnonzero(np.diff(self.starts) > FREQUENT * len(ids))
+        self.sizes = np.diff(self.starts)
+        often = np.flatnonzero(self.sizes > FREQUENT * len(ids))
         self.dense_of = np.full(len(self.terms), -1)
         self.dense_of[often] = np.arange(len(often))
         blocks = -(-len(ids) // BLOCK_ROWS)
@@ -102,7 +103,7 @@ class ShardIndex:
         at = np.searchsorted(self.terms, query)
         at = np.unique(at[self.terms[np.minimum(at, len(self.terms) - 1)] == query])
         dense = self.dense_of[at]
-        starts, sizes = self.starts[at[dense < 0]], np.diff(self.starts)[at[dense < 0]]
+        starts, sizes = self.starts[at[dense < 0]], self.sizes[at[dense < 0]]
         picked = np.arange(sizes.sum()) + np.repeat(starts - np.concatenate([[0], np.cumsum(sizes)[:-1]]) if len(sizes) else starts, sizes)
         partial = np.bincount(self.rows[picked], self.scores[picked], self.dense.shape[1])
         dense = dense[dense >= 0]
