@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import functools
+import itertools
 import os
+import pickle
 import re
 from array import array
 from collections.abc import Iterator
@@ -22,7 +25,8 @@ UNSEEN = 1e-7
 RESCALE_BELOW = 1e-150
 BATCHED_CHARS = 24
 BATCHED_WORDS = 20_000
-KEPT_WORDS = 300_000
+KEPT_WORDS = 800_000
+BEGINS = -2
 BLOCK_CHARS = 1 << 20
 _WORD = re.compile(r"[^\W\d_]+")
 
@@ -33,19 +37,22 @@ class Segmenter:
     def __init__(self, pieces: list[str]):
         self.ids = {piece: i for i, piece in enumerate(pieces)}
         self.longest = max(map(len, pieces))
+        #: Pieces by their id, and what only begins a piece by ``BEGINS``.
+        self.begun = dict.fromkeys((piece[:n] for piece in pieces for n in range(1, len(piece))), BEGINS) | self.ids
 
     def spans(self, words: list[str]) -> tuple[np.ndarray, ...]:
         """Every place where a piece occurs: word, start, end and piece; -1 stands for an unknown character."""
         found = array("q")
-        get, longest = self.ids.get, self.longest
+        add, get, ids = found.extend, self.begun.get, self.ids
         for w, word in enumerate(words):
             n = len(word)
             for a in range(n):
-                one = get(word[a])
-                found.extend((w, a, a + 1, -1 if one is None else one))
-                for b in range(a + 2, min(n, a + longest) + 1):
-                    if (piece := get(word[a:b])) is not None:
-                        found.extend((w, a, b, piece))
+                add((w, a, a + 1, ids.get(word[a], -1)))
+                b = a + 2
+                while b <= n and (piece := get(word[a:b])) is not None:
+                    if piece >= 0:
+                        add((w, a, b, piece))
+                    b += 1
         return tuple(np.array(found).reshape(-1, 4).T)
 
 
@@ -57,9 +64,11 @@ def forward(spans: tuple[np.ndarray, ...], lengths: np.ndarray, chances: np.ndar
     word, start, end, piece = spans
     alpha = np.zeros((len(lengths), int(lengths.max(initial=0)) + 1, chances.shape[1]))
     alpha[:, 0] = 1
-    order = np.argsort(end, kind="stable")
-    for at in np.split(order, np.flatnonzero(np.diff(end[order])) + 1) if len(order) else []:
-        np.add.at(alpha[:, end[at[0]]], word[at], alpha[word[at], start[at]] * chances[piece[at]])
+    order = np.lexsort((word, end))
+    word, start, end, chance = word[order], start[order], end[order], chances[piece[order]]
+    for a, b in itertools.pairwise([0, *np.flatnonzero(np.diff(end)) + 1, len(end)] if len(end) else []):
+        first = np.flatnonzero(np.diff(word[a:b], prepend=-1))
+        alpha[word[a:b][first], end[a]] = np.add.reduceat(alpha[word[a:b], start[a:b]] * chance[a:b], first)
     return alpha
 
 
@@ -187,6 +196,12 @@ def fit(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE, tokenizer_
     return [row["lang"] for row in fitted], pieces, chances.T.copy()
 
 
+@functools.lru_cache(1)
+def _scorer(model: bytes) -> LanguageModel:
+    """The scorer of this Python process; it goes on remembering words from task to task."""
+    return LanguageModel(*pickle.loads(model))
+
+
 def identified(docs: DataFrame, model: tuple[list[str], list[str], np.ndarray]) -> DataFrame:
     """``docs`` as a struct ``doc``, with ``lang_pred`` and ``score`` (0 to 1) from the text alone.
 
@@ -195,9 +210,11 @@ def identified(docs: DataFrame, model: tuple[list[str], list[str], np.ndarray])
     compared as if each were equally common.
     """
 
+    packed = pickle.dumps(model)
+
     @F.pandas_udf("lang_pred string, score double")
     def classify(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        scorer = LanguageModel(*model)
+        scorer = _scorer(packed)
         for batch in texts:
             languages, scores = scorer.classify(list(batch))
             yield pd.DataFrame({"lang_pred": languages, "score": scores})
