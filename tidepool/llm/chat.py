@@ -44,13 +44,14 @@ def _ancestors(messages: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
     roots = asked.join(known, "up", "left_anti").select("message_id", F.lit(None).cast("bigint").alias("up"), "total", F.lit(1).alias("depth"), F.col("message_id").alias("top"))
     steps, jumps, most = stored(steps.union(roots), "jumps"), [], messages.count()
     while steps.where("up is not null").limit(1).count() and 1 << len(jumps) <= most:
-        jumps.append(steps.where("up is not null").select("message_id", "up"))
+        below = steps.where("up is not null")
+        jumps.append(below.select("message_id", "up"))
         above = steps.select(F.col("message_id").alias("up"), F.struct(F.col("up").alias("up"), "total", "depth", "top").alias("above"))
-        steps = steps.join(above, "up", "left").select(
-            "message_id", F.col("above.up").alias("up"), (F.col("total") + F.coalesce("above.total", F.lit(0.0))).alias("total"),
-            (F.col("depth") + F.coalesce("above.depth", F.lit(0))).alias("depth"), F.coalesce("above.top", "top").alias("top"),
+        further = below.join(above, "up").select(
+            "message_id", F.col("above.up").alias("up"), (F.col("total") + F.col("above.total")).alias("total"),
+            (F.col("depth") + F.col("above.depth")).alias("depth"), F.col("above.top").alias("top"),
         )
-        steps = stored(steps, "jumps")
+        steps = stored(steps.where("up is null").union(further), "jumps")
     return steps.where("up is null"), jumps
 
 
