@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import functools
 import itertools
 import os
 import pickle
@@ -15,6 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidepool.llm.storage import held
 from tidepool.llm.wordpiece import VOCABULARY_FILE, WORD_START, usable_pieces
 
 UNKNOWN = "und"
@@ -25,7 +25,7 @@ UNSEEN = 1e-7
 RESCALE_BELOW = 1e-150
 BATCHED_CHARS = 24
 BATCHED_WORDS = 20_000
-KEPT_WORDS = 800_000
+KEPT_WORDS = 400_000
 BEGINS = -2
 BLOCK_CHARS = 1 << 20
 _WORD = re.compile(r"[^\W\d_]+")
@@ -196,9 +196,7 @@ def fit(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE, tokenizer_
     return [row["lang"] for row in fitted], pieces, chances.T.copy()
 
 
-@functools.lru_cache(1)
 def _scorer(model: bytes) -> LanguageModel:
-    """The scorer of this Python process; it goes on remembering words from task to task."""
     return LanguageModel(*pickle.loads(model))
 
 
@@ -214,7 +212,7 @@ def identified(docs: DataFrame, model: tuple[list[str], list[str], np.ndarray])
 
     @F.pandas_udf("lang_pred string, score double")
     def classify(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        scorer = _scorer(packed)
+        scorer = held(_scorer, packed)
         for batch in texts:
             languages, scores = scorer.classify(list(batch))
             yield pd.DataFrame({"lang_pred": languages, "score": scores})

@@ -15,12 +15,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidepool.llm.storage import stored
+from tidepool.llm.storage import held, stored
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 END_OF_DOCUMENT = 0
 BLOCK_CHARS = 1 << 20
-KEPT_CHUNKS = 400_000
+KEPT_CHUNKS = 300_000
 #: How the byte-level vocabulary splits a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -71,10 +71,9 @@ class ChunkTokens(dict):
             return array("I", self.encode(text)).tobytes()
 
 
-@functools.lru_cache(1)
 def chunk_tokens(tokenizer_dir: str | None) -> ChunkTokens:
-    """The tokenizer of this Python process."""
-    return ChunkTokens(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANKS_FILE))
+    """The tokenizer, by default of the folder that TOKENIZER_DIR names."""
+    return held(ChunkTokens, os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANKS_FILE))
 
 
 def token_pieces(docs: DataFrame, capacity: int = 2048, tokenizer_dir: str | None = None) -> DataFrame:

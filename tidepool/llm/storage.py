@@ -2,12 +2,25 @@
 
 from __future__ import annotations
 
+import functools
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidepool.session import work_path
 
 
+@functools.lru_cache(1)
+def held(build: Callable, argument: object) -> object:
+    """What ``build`` makes of ``argument``, kept by this Python process until it needs another such thing.
+
+    Spark uses a Python process for many tasks, so a tokenizer or a model is
+    loaded once; holding one at a time bounds the memory of a job with several.
+    """
+    return build(argument)
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` below the session's shared folder and read it back.
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import functools
 import os
 from collections.abc import Iterator
 
@@ -10,6 +9,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidepool.llm.storage import held
+
 VOCABULARY_FILE = "piece_bpe_32k.model"
 WORD_START = "▁"
 KEPT_WORDS = 400_000
@@ -97,10 +98,8 @@ def usable_pieces(model_path: str) -> list[str]:
     return sorted({*pieces, *"".join(pieces)})
 
 
-@functools.lru_cache(1)
-def piece_counter(tokenizer_dir: str | None) -> PieceCounter:
-    """The automaton of this Python process."""
-    return PieceCounter(usable_pieces(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], VOCABULARY_FILE)))
+def _counter(model_path: str) -> PieceCounter:
+    return PieceCounter(usable_pieces(model_path))
 
 
 def token_counts(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
@@ -113,7 +112,7 @@ def token_counts(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame
 
     @F.pandas_udf("n_words bigint, n_tokens bigint")
     def counts(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        counter = piece_counter(tokenizer_dir)
+        counter = held(_counter, os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], VOCABULARY_FILE))
         for batch in texts:
             yield pd.DataFrame([counter.of_text(text or "") for text in batch], columns=["n_words", "n_tokens"])
 
