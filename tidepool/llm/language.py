@@ -24,8 +24,9 @@ ROUNDS = 3
 UNSEEN = 1e-7
 RESCALE_BELOW = 1e-150
 BATCHED_CHARS = 24
-BATCHED_WORDS = 20_000
-KEPT_WORDS = 400_000
+BATCHED_WORDS = 5_000
+KEPT_WORDS = 250_000
+ROWS_AT_ONCE = 1000
 BEGINS = -2
 BLOCK_CHARS = 1 << 20
 _WORD = re.compile(r"[^\W\d_]+")
@@ -214,7 +215,7 @@ def identified(docs: DataFrame, model: tuple[list[str], list[str], np.ndarray])
     def classify(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         scorer = held(_scorer, packed)
         for batch in texts:
-            languages, scores = scorer.classify(list(batch))
-            yield pd.DataFrame({"lang_pred": languages, "score": scores})
+            parts = [scorer.classify(list(batch[k : k + ROWS_AT_ONCE])) for k in range(0, len(batch), ROWS_AT_ONCE)]
+            yield pd.DataFrame([row for part in parts for row in zip(*part, strict=True)], columns=["lang_pred", "score"])
 
     return docs.select(F.struct("*").alias("doc"), classify("text").alias("found")).select("doc", "found.*")

@@ -11,9 +11,10 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidepool.llm.storage import stored, text_key
+from tidepool.llm.storage import held, stored, text_key
 
 MIN_WORDS = 50
+ROWS_AT_ONCE = 1000
 _WINDOWS = "struct<start:int,end:int,hash:bigint,tail:array<bigint>>"
 
 
@@ -59,7 +60,8 @@ def fingerprints(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
             [("doc_id", pa.int64()), ("text_key", pa.int64()), ("anchor", pa.int64())]
             + [("windows", pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("hash", pa.int64()), ("tail", pa.list_(pa.int64()))])))]
         )
-        for batch in batches:
+        held.cache_clear()
+        for batch in (b.slice(k, ROWS_AT_ONCE) for b in batches for k in range(0, len(b), ROWS_AT_ONCE)):
             rows: list[dict] = []
             for doc_id, key, text in zip(*(batch[c].to_pylist() for c in ("doc_id", "text_key", "text")), strict=True):
                 at = None
