@@ -150,7 +150,7 @@ def test_bucketed_table_splits_a_hot_key_over_tasks(spark, scratch):
     # Made-up lines where code '0' holds half of all rows.
     rows = [("0" if i % 2 else str(i % 11), i) for i in range(400)]
     df = spark.createDataFrame(rows, "code string, n int")
-    catalog.save_bucketed_table(df, "bucket_hot.t", "code", 4, sort_by=["n"], target_rows_per_file=50, rows_hint=400)
+    catalog.save_bucketed_table(df, "bucket_hot.t", "code", 4, sort_by=["n"], target_rows_per_file=50)
     table = spark.table("bucket_hot.t")
     assert sorted(map(tuple, table.collect())) == sorted(map(tuple, df.collect()))
     files = table.select(F.input_file_name().alias("f"), "code").distinct()

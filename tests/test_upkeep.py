@@ -1,3 +1,4 @@
+import pytest
 from pyspark.sql import functions as F
 
 from tidepool.operators import upkeep
@@ -57,7 +58,7 @@ def test_compaction_range_splits_large_partitions(spark, scratch):
     # Made-up lines: one country with most rows and one stock code with a third of them.
     rows = [(f"{i}", "7" if i % 3 == 0 else f"{i % 40:02d}", i % 5, "Big" if i % 10 else "Small") for i in range(3000)]
     df = spark.createDataFrame(rows, "invoice_no string, stock_code string, quantity int, country string")
-    upkeep.ingest_partitioned(spark, df.repartition(8), root, table, ["country"])
+    upkeep.write_version(spark, df.repartition(8), root, table, ["country"], "WRITE")
     upkeep.compact(spark, table, root, ["country"], ["stock_code"], target_file_bytes=4000)
     after = spark.table(table)
     assert sorted(map(tuple, after.collect())) == sorted(map(tuple, df.select(*after.columns).collect()))
@@ -74,3 +75,45 @@ def test_compaction_range_splits_large_partitions(spark, scratch):
     # (a code may continue into the next file when it is split).
     ranges.sort()
     assert all(a[1] <= b[0] for a, b in zip(ranges, ranges[1:]))
+
+
+def test_compaction_never_adds_files(spark, scratch):
+    root, table = f"{scratch}/retail", "one_file_retail"
+    df = lines(spark)
+    upkeep.write_version(spark, df.coalesce(1), root, table, ["country"], "WRITE")
+    upkeep.compact(spark, table, root, ["country"], ["stock_code"], target_file_bytes=100)
+    live = upkeep.partition_files(spark, upkeep.table_location(spark, table), "country").collect()
+    assert len(live) == 6 and {r.file_count for r in live} == {1}
+    assert spark.table(table).count() == 240
+
+
+def test_a_table_is_never_missing_or_empty_while_it_is_switched(spark, scratch, monkeypatch):
+    root, table = f"{scratch}/retail", "switched_retail"
+    upkeep.ingest_partitioned(spark, lines(spark), root, table, ["country"])
+    statements, run = [], type(spark).sql
+
+    def watched(session, text, *args, **named):
+        result = run(session, text, *args, **named)
+        if not text.startswith(("DESCRIBE", "SELECT")):
+            statements.append(text.split()[0])
+            assert spark.table(table).count() == 240
+        return result
+
+    monkeypatch.setattr(type(spark), "sql", watched)
+    upkeep.compact(spark, table, root, ["country"], ["stock_code"])
+    assert statements == ["ALTER"]
+
+
+def test_managed_tables_are_not_replaced(spark, scratch):
+    lines(spark).write.mode("overwrite").saveAsTable("managed_retail")
+    with pytest.raises(ValueError):
+        upkeep.ingest_partitioned(spark, lines(spark), f"{scratch}/retail", "managed_retail", ["country"])
+    assert spark.table("managed_retail").count() == 240
+
+
+def test_history_counts_removed_files(spark, scratch):
+    root, table = f"{scratch}/retail", "vacuumed_retail"
+    upkeep.write_version(spark, lines(spark).repartition(3), root, table, ["country"], "WRITE")
+    upkeep.compact(spark, table, root, ["country"], ["stock_code"])
+    gone = upkeep.vacuum(spark, table, root, retention_hours=0, delete=True).where("status = 'deleted'").count()
+    assert upkeep.read_history(spark, root).first().files == gone > 6

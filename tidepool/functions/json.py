@@ -58,30 +58,32 @@ def parse_json(text: Column, schema: T.StructType, keep_corrupt: bool = False) -
     Absent fields and fields outside the schema give nothing; a field whose
     value does not fit its type is null while the other fields keep their
     values. Text that is not one complete JSON object (cut short, not JSON,
-    an array) gives null for every field, even where Spark could read some
-    fields before the text broke off; a null or empty value gives null.
+    an array, two objects, text after the object) gives null for every field,
+    even where Spark could read some fields; a null or empty value gives null.
     With ``keep_corrupt`` the struct gains a ``_corrupt_record`` field
     holding the text of any bad record.
-
-    The completeness check runs only on records the parser already flagged,
-    so well-formed text is parsed once.
     """
     parsed = F.from_json(
         text,
         with_corrupt_column(schema),
         {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COLUMN},
     )
-    complete = parsed.getField(CORRUPT_COLUMN).isNull() | is_json_object(text)
+    complete = is_json_object(text)
     if keep_corrupt:
         empty = F.struct(
             *[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields],
             text.alias(CORRUPT_COLUMN),
         )
-        return F.when(complete, parsed).otherwise(empty)
+        return F.when(complete | parsed.isNull(), parsed).otherwise(empty)
     fields = F.struct(*[parsed.getField(f.name).alias(f.name) for f in schema.fields])
     return F.when(parsed.isNotNull() & complete, fields)
 
 
 def is_json_object(text: Column) -> Column:
-    """True when ``text`` is one complete JSON object, else false (never null)."""
-    return F.json_object_keys(text).isNotNull()
+    """True when ``text`` is one complete JSON object and nothing else, else false (never null).
+
+    Spark's parser stops after the first object. Put into an array before
+    another element, the text must make an array of exactly two.
+    """
+    elements = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]")))
+    return F.coalesce(text.rlike(r"^\s*\{") & (elements == 2), F.lit(False))

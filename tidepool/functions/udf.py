@@ -1,8 +1,8 @@
 """Applying a caller's own scalar function to a column.
 
 Built-in functions are always preferred; this is for logic Spark cannot
-express. The function runs in Arrow batches (a pandas UDF), and nulls are
-passed through without calling it.
+express. Values travel in Arrow batches, and nulls are passed through without
+calling the function.
 """
 
 from __future__ import annotations
@@ -10,23 +10,18 @@ from __future__ import annotations
 from collections.abc import Callable
 from typing import Any
 
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
 def null_safe_udf(func: Callable[[Any], Any], return_type: T.DataType | str) -> Callable[[Column], Column]:
-    """Wrap ``func`` (one value in, one value out) as a vectorised column function."""
+    """Wrap ``func`` (one value in, one value out) as a column function.
 
-    def apply(values: pd.Series) -> pd.Series:
-        mask = values.notna()
-        out = pd.Series([None] * len(values), index=values.index, dtype=object)
-        if mask.any():
-            out[mask] = [func(v) for v in values[mask]]
-        return out
-
-    return F.pandas_udf(apply, returnType=return_type)
+    Values reach it as Python objects of their own type, so large integers,
+    decimals and dates stay exact whatever else is in the batch.
+    """
+    return F.udf(lambda value: None if value is None else func(value), return_type, useArrow=True)
 
 
 def apply_udf(col: Column, func: Callable[[Any], Any], return_type: T.DataType | str) -> Column:

@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+PARTITIONS_IN_CATALOG = "spark.sql.hive.manageFilesourcePartitions"
+
+
 def quote(identifier: str) -> str:
     """A SQL identifier in backticks, safe for any name."""
     return "`" + identifier.replace("`", "``") + "`"
@@ -107,21 +110,34 @@ def register_external_table(
     partition_columns: Sequence[str] = (),
     file_format: str = "parquet",
 ) -> None:
-    """(Re)register ``name`` as an external table over the files at ``location``.
+    """Point external table ``name`` at the files at ``location``, creating it if need be.
 
-    Partition directories are recovered so every partition is visible.
-    Dropping an external table never deletes its files.
+    A table with the same columns is switched in one step: readers find either
+    the old files or the new ones. Partitions are found in the folders, not kept
+    in the catalog, so none has to be recovered after a switch. A table with
+    other columns is defined anew, which leaves its files alone. Managed tables
+    and views are refused, since replacing those would delete data.
     """
     parts = list(partition_columns)
     # Partition columns come last, as Spark lays out partitioned tables.
-    cols = ", ".join(
-        [schema_ddl(schema, skip=parts)] + [f"{quote(p)} {schema[p].dataType.simpleString()}" for p in parts]
-    )
+    fields = [schema[f] for f in schema.fieldNames() if f not in parts] + [schema[p] for p in parts]
+    if spark.catalog.tableExists(name):
+        if (kind := spark.catalog.getTable(name).tableType) != "EXTERNAL":
+            raise ValueError(f"{name} is not an external table but {kind}")
+        if [(f.name, f.dataType) for f in spark.table(name).schema] == [(f.name, f.dataType) for f in fields]:
+            spark.sql(f"ALTER TABLE {name} SET LOCATION {sql_text(location)}")
+            spark.catalog.refreshTable(name)
+            return
+        spark.sql(f"DROP TABLE {name}")
     partitioned = f" PARTITIONED BY ({', '.join(quote(p) for p in parts)})" if parts else ""
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
-    spark.sql(f"CREATE TABLE {name} ({cols}) USING {file_format}{partitioned} LOCATION {sql_text(location)}")
-    if parts:
-        spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+    kept = spark.conf.get(PARTITIONS_IN_CATALOG)
+    spark.conf.set(PARTITIONS_IN_CATALOG, "false")
+    try:
+        spark.sql(
+            f"CREATE TABLE {name} ({schema_ddl(T.StructType(fields))}) USING {file_format}{partitioned} LOCATION {sql_text(location)}"
+        )
+    finally:
+        spark.conf.set(PARTITIONS_IN_CATALOG, kept)
 
 
 def table_location(spark: SparkSession, name: str) -> str:
@@ -152,31 +168,22 @@ def save_bucketed_table(
     buckets: int = 16,
     sort_by: Sequence[str] = (),
     target_rows_per_file: int = 5_000_000,
-    rows_hint: int | None = None,
 ) -> None:
     """Save ``df`` as catalog table ``name`` hashed into ``buckets`` buckets on ``key``.
 
-    Rows are first placed so that every writing task holds rows of a single
-    bucket and writes one sorted file. When the data (``rows_hint``) needs
-    several files per bucket, each bucket's rows are spread over that many
-    tasks by a deterministic salt from the whole row, so a key holding a
-    large share of the rows is split across tasks instead of landing in one.
-    A later aggregation grouped on ``key`` reads the buckets without a shuffle.
+    Every writing task holds rows of a single bucket and writes one sorted file.
+    A bucket gets as many tasks as its own row count needs, and its rows are dealt
+    to them by a hash of the whole row, so a key with a large share of the rows
+    is split. A later aggregation grouped on ``key`` reads the buckets without a
+    shuffle.
     """
-    per_bucket = 1
-    if rows_hint is not None:
-        per_bucket = max(1, math.ceil(rows_hint / (buckets * target_rows_per_file)))
-    if per_bucket == 1:
-        placed = df.repartition(buckets, key)
-    else:
-        # The same hash Spark uses to assign buckets, so sub-tasks never mix buckets.
-        bucket = F.pmod(F.hash(F.col(key)), F.lit(buckets))
-        salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(per_bucket))
-        placed = (
-            df.withColumn("_slot", bucket * F.lit(per_bucket) + salt)
-            .repartitionByRange(buckets * per_bucket, "_slot")
-            .drop("_slot")
-        )
+    # The same hash Spark uses to assign buckets, so tasks never mix buckets.
+    bucket = F.pmod(F.hash(F.col(key)), F.lit(buckets))
+    counts = {r[0]: r[1] for r in df.groupBy(bucket).count().collect()}
+    tasks = [max(1, math.ceil(counts.get(b, 0) / target_rows_per_file)) for b in range(buckets)]
+    first = F.get(F.array(*[F.lit(sum(tasks[:b])) for b in range(buckets)]), bucket)
+    share = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.get(F.array(*[F.lit(t) for t in tasks]), bucket))
+    placed = df.withColumn("_slot", first + share).repartitionByRange(sum(tasks), "_slot").drop("_slot")
     writer = placed.write.mode("overwrite").format("parquet").bucketBy(buckets, key)
     if sort_by:
         writer = writer.sortBy(*sort_by)

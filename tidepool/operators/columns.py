@@ -64,7 +64,3 @@ def prettify_columns(df: DataFrame) -> DataFrame:
         raise ValueError(f"prettified column names collide: {new}")
     return df.toDF(*new)
 
-
-def select_exprs(df: DataFrame, *exprs: str) -> DataFrame:
-    """Project with SQL expression text, e.g. ``"price * qty AS total"``."""
-    return df.selectExpr(*exprs)

@@ -28,8 +28,3 @@ def top_counts(values: DataFrame, value_col: str, k: int, count_col: str = "coun
     """
     counts = values.groupBy(value_col).agg(F.count(F.lit(1)).alias(count_col))
     return counts.orderBy(F.col(count_col).desc(), F.col(value_col).asc()).limit(k)
-
-
-def exploded_lower(array: Column, out: str) -> Column:
-    """Elements of an array column, lower-cased, one row each (for a ``select``)."""
-    return F.lower(F.explode(array)).alias(out)

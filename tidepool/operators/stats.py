@@ -40,11 +40,6 @@ def rows_from_columns(one_row: DataFrame, rows: Sequence[tuple[str, Mapping[str,
     return one_row.select(F.inline(F.array(*structs))).select(key, *outputs)
 
 
-def global_mean(df: DataFrame, name: str, alias: str | None = None) -> DataFrame:
-    require_columns(df, name)
-    return df.agg(F.avg(col(name)).alias(alias or f"avg_{name}"))
-
-
 def money_stats(df: DataFrame, mean_of: str, spread_of: str) -> DataFrame:
     """Row count, mean of one column and sample spread of another, in one pass."""
     require_columns(df, mean_of, spread_of)
@@ -167,3 +162,33 @@ def summary_stats(df: DataFrame, columns: Sequence[str], relative_error: float =
         for s, m in rows
     ]
     return one.select(F.inline(F.array(*structs)))
+
+
+NUMBER_TEXT = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)\s*$"
+
+
+def column_summary(df: DataFrame, columns: Sequence[str], relative_error: float = 0.001) -> DataFrame:
+    """count, mean, sample stddev, min, approximate quartiles and max of text and numeric columns.
+
+    One row per column. In a text column the mean, the spread and the quartiles
+    are taken over the values that are plain numbers; min and max compare text.
+    """
+    require_columns(df, *columns)
+    rows = []
+    for name in columns:
+        c, text = col(name), isinstance(df.schema[name].dataType, T.StringType)
+        number = F.when(c.rlike(NUMBER_TEXT), F.trim(c)).try_cast("double") if text else c.cast("double")
+        quartiles = F.percentile_approx(number, [0.25, 0.5, 0.75], accuracy_for(relative_error))
+        rows.append(
+            F.struct(
+                F.lit(name).alias("column_name"), F.count(c).alias("count"), F.avg(number).alias("mean"), F.stddev_samp(number).alias("stddev"),
+                _plain(F.min(c), text).alias("min"), F.get(quartiles, F.lit(0)).alias("p25"), F.get(quartiles, F.lit(1)).alias("p50"),
+                F.get(quartiles, F.lit(2)).alias("p75"), _plain(F.max(c), text).alias("max"),
+            )
+        )
+    return df.agg(F.array(*rows).alias("rows")).select(F.inline("rows"))
+
+
+def _plain(value: Column, text: bool) -> Column:
+    """A value as text, numbers without exponent or trailing zeros."""
+    return value if text else F.regexp_replace(value.cast("decimal(38,9)").cast("string"), r"\.?0+$", "")

@@ -19,12 +19,12 @@ change log out of the data.
 
 from __future__ import annotations
 
-import math
 import time
 import uuid
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -147,24 +147,26 @@ def ingest_partitioned(
     return write_version(spark, balanced, root, table, partition_columns, "WRITE")
 
 
-def partition_sizes(spark: SparkSession, location: str, column: str) -> dict[str | None, tuple[int, int]]:
-    """``{value: (files, bytes)}`` for each ``column=value`` folder at ``location``.
+def _file_of_row(df: DataFrame, files: DataFrame, partition_columns: Sequence[str], cluster_by: Sequence[str]) -> DataFrame:
+    """``df`` with ``_file``: which of its partition's files each row goes to.
 
-    Taken from the file listing alone; the driver already holds one entry
-    per partition in the catalog, so this result has the same bound.
+    ``files`` has the number of files (``tasks``) of each partition value. Rows
+    are counted per cluster key; a key's place among its partition's rows gives
+    the file, so files hold ranges of keys. A hash of the row spreads a key that
+    is too large for one file over neighbouring ones.
     """
-    sizes = partition_files(spark, location, column).collect()
-    out: dict[str | None, tuple[int, int]] = {}
-    for r in sizes:
-        value = None if r[column] == NULL_PARTITION else r[column]
-        out[value] = (int(r.file_count), int(r.total_bytes))
-    return out
-
-
-def _in_values(c: Column, values: Sequence[str | None]) -> Column:
-    known = [v for v in values if v is not None]
-    test = c.isin(known) if known else F.lit(False)
-    return test | c.isNull() if None in values else test
+    keys = [*partition_columns, *cluster_by]
+    of_partition = Window.partitionBy(*[f"_{c}" for c in partition_columns])
+    earlier = of_partition.orderBy(*[f"_{c}" for c in cluster_by]).rowsBetween(Window.unboundedPreceding, -1)
+    counts = df.groupBy(*[F.col(c).alias(f"_{c}") for c in keys]).agg(F.count("*").alias("_n"))
+    counts = counts.withColumns({"_before": F.coalesce(F.sum("_n").over(earlier), F.lit(0)), "_all": F.sum("_n").over(of_partition)})
+    same = [F.col(f"_{c}").cast("string").eqNullSafe(F.col(f"_of_{c}")) for c in partition_columns]
+    files = files.select(*[F.col(c).alias(f"_of_{c}") for c in partition_columns], "tasks")
+    counts = counts.join(files, reduce(Column.__and__, same), "left")
+    within = F.pmod(F.xxhash64(*df.columns), F.lit(1 << 20)) / (1 << 20)
+    place = (F.col("_before") + F.col("_n") * within) / F.col("_all")
+    rows = df.join(counts, reduce(Column.__and__, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in keys]))
+    return rows.select(*df.columns, F.floor(place * F.coalesce("tasks", F.lit(1))).alias("_file"))
 
 
 def compact(
@@ -178,43 +180,23 @@ def compact(
 ) -> str:
     """Rewrite ``table`` into few files per partition, ordered by ``cluster_by``.
 
-    Partition sizes come from the file listing. A partition no larger than
-    ``target_file_bytes`` goes whole to one task (hashed on the partition
-    column), so it becomes one sorted file. Larger partitions are
-    range-partitioned on the partition column, the cluster columns and then
-    every other column, so each spans about size / target tasks, the rows of
-    one cluster key sit in neighbouring files, and a single very frequent
-    key can still be split across tasks. With ``bloom_filters`` the files
-    also carry Parquet bloom filters on the cluster columns, so equality
-    lookups skip row groups that cannot hold the key. Content is unchanged:
-    the row count is checked before the table is re-pointed.
+    A partition gets one file for each ``target_file_bytes`` it holds, at least
+    one and never more than it has now. Files hold ranges of the cluster keys, and
+    a key with very many rows is spread over neighbouring files. With
+    ``bloom_filters`` the files also carry Parquet bloom filters on the cluster
+    columns, so equality lookups skip row groups that cannot hold the key. Content
+    is unchanged: the row count is checked before the table is re-pointed.
     """
     live = table_location(spark, table)
     current = spark.table(table)
     before_rows = spark.read.parquet(live).count()
-    order = list(partition_columns) + list(cluster_by)
-    rest = [c for c in current.columns if c not in order]
-    pieces: list[DataFrame] = []
-    if len(partition_columns) == 1:
-        key = partition_columns[0]
-        sizes = partition_sizes(spark, live, key)
-        small = [v for v, (_, b) in sizes.items() if b <= target_file_bytes]
-        large = [v for v, (_, b) in sizes.items() if b > target_file_bytes]
-        if small:
-            small_bytes = sum(sizes[v][1] for v in small)
-            tasks = max(1, math.ceil(small_bytes / target_file_bytes))
-            pieces.append(current.where(_in_values(F.col(key), small)).repartition(tasks, key))
-        if large:
-            tasks = sum(math.ceil(sizes[v][1] / target_file_bytes) for v in large)
-            pieces.append(current.where(_in_values(F.col(key), large)).repartitionByRange(tasks, *order, *rest))
-    if not pieces:
-        total = list_files(spark, live).agg(F.coalesce(F.sum("length"), F.lit(0))).first()[0]
-        tasks = max(1, math.ceil(total / target_file_bytes))
-        pieces.append(current.repartitionByRange(tasks, *order, *rest))
-    clustered = pieces[0]
-    for p in pieces[1:]:
-        clustered = clustered.union(p)
-    clustered = clustered.sortWithinPartitions(*order)
+    order = [*partition_columns, *cluster_by]
+    needed = F.least("file_count", F.ceil(F.col("total_bytes") / target_file_bytes))
+    files = partition_files(spark, live, *partition_columns).withColumn("tasks", F.greatest(needed, F.lit(1)))
+    files = files.withColumns({c: F.when(F.col(c) != NULL_PARTITION, F.col(c)) for c in partition_columns})
+    tasks = files.agg(F.sum("tasks")).first()[0] or 1
+    placed = _file_of_row(current, files, partition_columns, cluster_by)
+    clustered = placed.repartitionByRange(tasks, *partition_columns, "_file").sortWithinPartitions(*order).drop("_file")
     version = _next_version(spark, root)
     location = _version_folder(root, version)
     writer = clustered.write.mode("errorifexists").partitionBy(*partition_columns)
@@ -233,20 +215,17 @@ def compact(
     return location
 
 
-def partition_files(spark: SparkSession, root: str, column: str) -> DataFrame:
+def partition_files(spark: SparkSession, root: str, *columns: str) -> DataFrame:
     """Data files and bytes under each ``column=value`` folder below ``root``.
 
-    Counts every version folder, read by the table or not. The value is
-    decoded from Spark's folder-name escaping back to the original text.
+    Counts every version folder, read by the table or not. Values are decoded
+    from Spark's folder-name escaping back to the original text.
     """
     files = list_files(spark, root)
-    raw = F.regexp_extract(F.col("path"), f"/{column}=([^/]*)/[^/]*$", 1)
-    decoded = F.url_decode(F.regexp_replace(raw, "\\+", "%2B"))
-    return (
-        files.where(raw != "")
-        .groupBy(decoded.alias(column))
-        .agg(F.count(F.lit(1)).alias("file_count"), F.sum("length").alias("total_bytes"))
-    )
+    raw = {c: F.regexp_extract(F.col("path"), f"/{c}=([^/]*)/", 1) for c in columns}
+    decoded = [F.url_decode(F.regexp_replace(value, "\\+", "%2B")).alias(c) for c, value in raw.items()]
+    inside = reduce(Column.__and__, [value != "" for value in raw.values()], F.lit(True))
+    return files.where(inside).groupBy(*decoded).agg(F.count(F.lit(1)).alias("file_count"), F.sum("length").alias("total_bytes"))
 
 
 def _delete_folder(spark: SparkSession, folder: str) -> bool:
@@ -304,7 +283,8 @@ def vacuum(
     for g in gone:
         _WRITTEN_HERE.discard(g)
     if gone:
-        append_history(spark, root, _next_version(spark, root), "VACUUM", 0, len(gone), live)
+        removed = report.where(F.col("version_folder").isin(gone)).count()
+        append_history(spark, root, _next_version(spark, root), "VACUUM", 0, removed, live)
     return report.withColumn(
         "status", F.when(F.col("version_folder").isin(gone), F.lit("deleted")).otherwise(F.col("status"))
     )

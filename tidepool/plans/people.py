@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from tidepool.functions.text import first_token, lowercase, prettify_name
 from tidepool.operators.columns import col, prettify_columns, require_columns
 from tidepool.operators.nulls import fill_numeric, null_count_column, null_counts, null_row_histogram
 from tidepool.operators.ranking import sort_rows
-from tidepool.operators.stats import describe_column, group_mean, most_frequent
+from tidepool.operators.stats import column_summary, describe_column, group_mean, most_frequent
 from tidepool.sources.files import load_checked_csv
 from tidepool.sources.tables import read_table
 
@@ -214,3 +216,10 @@ SELECT person_id, date_of_birth, {_DMY.format(c='date_of_birth')} AS birth_date,
        date_of_death, {_DMY.format(c='date_of_death')} AS death_date
 FROM people
 """
+
+
+def people_column_summary(
+    spark: SparkSession, tables_root: str, columns: Sequence[str] = ("name", "height", "birth_details", "date_of_birth")
+) -> DataFrame:
+    """Summary statistics of chosen people columns, text and numeric side by side."""
+    return column_summary(read_table(spark, tables_root, "people"), columns)

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -191,6 +193,31 @@ def retail_compact_by_stock(spark: SparkSession, table: str, root: str) -> DataF
     return spark.table(table)
 
 
+def _lookup_figures(spark: SparkSession, table: str, code: str, layout: str) -> tuple:
+    """Time a lookup with all its rows, and count the files whose range of stock codes holds the code."""
+    began = time.monotonic()
+    digest = F.xxhash64(*spark.table(table).columns).cast("decimal(38,0)")
+    lines, same = retail_stock_lookup(spark, table, code).agg(F.count("*"), F.sum(digest)).first()
+    seconds = time.monotonic() - began
+    ranges = spark.table(table).groupBy("_metadata.file_path").agg(F.min("stock_code").alias("low"), F.max("stock_code").alias("high"))
+    files, candidates = ranges.agg(F.count("*"), F.count_if((F.col("low") <= code) & (F.col("high") >= code))).first()
+    return layout, lines, files, candidates, seconds, same
+
+
+def retail_lookup_before_after_compaction(spark: SparkSession, table: str, root: str, code: str = "30117") -> DataFrame:
+    """Look a stock code up before and after the table is clustered by stock code.
+
+    Two rows: lines found, files the table reads, files that may hold the code,
+    and the lookup's seconds. Both lookups must find the same lines.
+    """
+    before = _lookup_figures(spark, table, code, "before")
+    retail_compact_by_stock(spark, table, root)
+    after = _lookup_figures(spark, table, code, "after")
+    if (before[1], before[-1]) != (after[1], after[-1]):
+        raise RuntimeError(f"the lookups of {code} differ: {before[1]} and {after[1]} lines")
+    return spark.createDataFrame([before[:-1], after[:-1]], "layout string, matching_lines bigint, files bigint, candidate_files bigint, seconds double")
+
+
 def retail_partition_files(spark: SparkSession, root: str) -> DataFrame:
     """Data files and bytes under each country folder of the stored table."""
     return partition_files(spark, root, RETAIL_PARTITION)
@@ -220,8 +247,7 @@ def retail_bucketed_table(
     code, each sorted by invoice number (replacing an earlier table), and
     read the table back. A new database is placed under the shared folder."""
     lines = _lines(spark, tables_root)
-    rows = lines.count()
     create_database(spark, db, work_path(spark, f"db-{db}"))
     target = qualified(db, name)
-    save_bucketed_table(lines, target, "stock_code", buckets, sort_by=["invoice_no"], rows_hint=rows)
+    save_bucketed_table(lines, target, "stock_code", buckets, sort_by=["invoice_no"])
     return spark.table(target)

@@ -92,24 +92,34 @@ def json_column_inferred(df: DataFrame, column: str, stage_path: str, sampling_r
 
 
 def read_json_permissive(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """JSON lines against ``schema`` keeping every line.
+    """JSON lines against ``schema`` keeping every line that isn't blank.
 
-    A line that is not one complete JSON object has all fields null (even
-    fields read before the text broke off); a field whose value does not fit
-    its type is null. Either way ``_corrupt_record`` holds the line text. Note that Spark checks only the fields a query reads, so
-    select every field when the corrupt column must be exact.
+    A line that is not one complete JSON object has all fields null; a field
+    whose value does not fit its type is null. Either way ``_corrupt_record``
+    holds the line's text, whichever columns a later step reads.
     """
-    raw = spark.read.schema(with_corrupt_column(schema)).json(
-        path, mode="PERMISSIVE", columnNameOfCorruptRecord=CORRUPT_COLUMN
-    )
-    corrupt = F.col(CORRUPT_COLUMN)
-    complete = corrupt.isNull() | is_json_object(corrupt)
-    return raw.select(*[F.when(complete, F.col(n)).alias(n) for n in schema.fieldNames()], corrupt)
+    lines = spark.read.text(path).where(F.trim("value") != "")
+    return _parsed_texts(lines, schema)
+
+
+def _parsed_texts(texts: DataFrame, schema: T.StructType) -> DataFrame:
+    """The declared fields of every ``value``, with the text of bad ones in ``_corrupt_record``."""
+    parsed = texts.select("value", parse_json(F.col("value"), schema, keep_corrupt=True).alias("_doc"))
+    corrupt = F.when(F.col("_doc").isNull(), F.col("value")).otherwise(F.col("_doc").getField(CORRUPT_COLUMN))
+    return parsed.select(*[F.col("_doc").getField(n).alias(n) for n in schema.fieldNames()], corrupt.alias(CORRUPT_COLUMN))
 
 
 def read_json_failfast(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """JSON lines against ``schema``; the first malformed line fails the job."""
-    return spark.read.schema(schema).json(path, mode="FAILFAST")
+    """JSON lines against ``schema``; a malformed line anywhere is an error.
+
+    All lines are checked before any row is returned, so the outcome does not
+    depend on the columns or the number of rows that a later step reads.
+    """
+    lines = read_json_permissive(spark, path, schema)
+    bad = lines.where(F.col(CORRUPT_COLUMN).isNotNull()).select(CORRUPT_COLUMN).first()
+    if bad:
+        raise ValueError(f"malformed JSON line below {path}: {bad[0][:200]}")
+    return lines.drop(CORRUPT_COLUMN)
 
 
 @dataclass
@@ -202,10 +212,7 @@ def read_json_documents(spark: SparkSession, path: str, schema: T.StructType) ->
     type (that field alone is null). Each file is parsed from its text, so
     the result is the same whichever columns a later step reads.
     """
-    texts = read_whole_files(spark, path)
-    parsed = texts.select("value", parse_json(F.col("value"), schema, keep_corrupt=True).alias("_doc"))
-    corrupt = F.when(F.col("_doc").isNull(), F.col("value")).otherwise(F.col("_doc").getField(CORRUPT_COLUMN))
-    return parsed.select(*[F.col("_doc").getField(n).alias(n) for n in schema.fieldNames()], corrupt.alias(CORRUPT_COLUMN))
+    return _parsed_texts(read_whole_files(spark, path), schema)
 
 
 def readable_documents(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

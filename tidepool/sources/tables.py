@@ -15,3 +15,10 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     Column pruning and filters applied later reach the Parquet scan.
     """
     return spark.read.parquet(table_path(root, name))
+
+
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders directly below ``path``; none if it doesn't exist."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [entry.getPath().getName() for entry in files.listStatus(place)] if files.exists(place) else []
