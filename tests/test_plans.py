@@ -64,6 +64,9 @@ CASES = [
     (people.people_by_first_name, people.BY_FIRST_NAME_SQL),
     (feed.feed_late_records, feed.LATE_RECORDS_SQL),
     (people.people_birth_dates, people.BIRTH_DATES_SQL),
+    (credits.credits_person_scores, credits.PERSON_SCORES_SQL),
+    (retail.retail_customer_rfm, retail.CUSTOMER_RFM_SQL),
+    (sales.sales_category_revenue, sales.CATEGORY_REVENUE_SQL),
 ]
 
 

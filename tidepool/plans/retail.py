@@ -17,13 +17,15 @@ from tidepool.functions.dates import (
     parse_timestamp,
     to_utc,
 )
+from tidepool.operators.baskets import basket_rules
 from tidepool.operators.catalog import create_database, lookup, qualified, save_bucketed_table
 from tidepool.operators.layout import partition_profile, repartition_by_key, repartition_even
 from tidepool.operators.nulls import replace_values
+from tidepool.operators.ranking import fifths
 from tidepool.operators.stats import summary_stats
 from tidepool.operators.upkeep import compact, ingest_partitioned, partition_files, read_history, vacuum
 from tidepool.session import use_utc, work_path
-from tidepool.sources.files import read_csv_inferred
+from tidepool.sources.files import parquet_round_trip, read_csv_inferred
 from tidepool.sources.tables import read_table
 
 INVOICE_DATE_PATTERN = "M/d/yyyy H:mm"
@@ -153,6 +155,56 @@ def retail_repartition_even(spark: SparkSession, tables_root: str, n: int = 500)
 RETAIL_LINES_SQL = "SELECT * FROM retail_lines"
 
 
+def retail_basket_rules(spark: SparkSession, tables_root: str, min_support: float = 0.05, min_confidence: float = 0.5) -> DataFrame:
+    """Which stock codes tend to be on an invoice along with others; only bought items count."""
+    return basket_rules(_lines(spark, tables_root).where("quantity > 0"), "invoice_no", "stock_code", min_support, min_confidence)
+
+
+def retail_customer_rfm(spark: SparkSession, tables_root: str) -> DataFrame:
+    """Customers scored from 1 to 5 by how recently, how often and for how much they bought.
+
+    Cancelled lines reduce a customer's value; customers with equal figures get
+    equal scores.
+    """
+    use_utc(spark)
+    lines = _lines(spark, tables_root).where("customer_id is not null")
+    bought = F.when(F.col("quantity") > 0, parse_timestamp(F.col("invoice_date"), INVOICE_DATE_PATTERN))
+    price = F.col("unit_price").cast("decimal(20,6)")
+    customers = (
+        lines.select("customer_id", "invoice_no", bought.alias("bought"), (F.col("quantity") * price).alias("amount"))
+        .groupBy(F.col("customer_id").cast("bigint").alias("customer_id"))
+        .agg(
+            F.max("bought").alias("last_purchase"),
+            F.count_distinct(F.when(F.col("bought").isNotNull(), F.col("invoice_no"))).alias("invoices"),
+            F.sum("amount").cast("decimal(20,2)").alias("value"),
+        )
+        .where("last_purchase is not null")
+        .withColumn("last_micros", F.unix_micros("last_purchase"))
+    )
+    customers = parquet_round_trip(customers, work_path(spark, "customer-figures"), customers.schema)
+    scores = {"recency_score": "last_micros", "frequency_score": "invoices", "value_score": "value"}
+    return customers.select(
+        "customer_id", "last_purchase", "invoices", "value", *[fifths(customers, figure).alias(name) for name, figure in scores.items()]
+    )
+
+
+_FIFTH_SQL = "CAST(1 + 5 * (rank() OVER (ORDER BY {0}) - 1) // count(*) OVER () AS INTEGER)"
+
+CUSTOMER_RFM_SQL = f"""
+WITH l AS (
+    SELECT *, CASE WHEN quantity > 0 THEN CAST(try_strptime(invoice_date, '%-m/%-d/%Y %-H:%M') AS TIMESTAMP) END AS bought
+    FROM retail_lines WHERE customer_id IS NOT NULL
+), c AS (
+    SELECT customer_id, max(bought) AS last_purchase, count(DISTINCT invoice_no) FILTER (bought IS NOT NULL) AS invoices,
+           CAST(sum(quantity * CAST(unit_price AS DECIMAL(18, 6))) AS DECIMAL(20, 2)) AS value
+    FROM l GROUP BY customer_id HAVING max(bought) IS NOT NULL
+)
+SELECT *, {_FIFTH_SQL.format("last_purchase")} AS recency_score, {_FIFTH_SQL.format("invoices")} AS frequency_score,
+       {_FIFTH_SQL.format("value")} AS value_score
+FROM c
+"""
+
+
 def retail_partition_profile(
     spark: SparkSession, tables_root: str, n: int = 4, key: str | None = "stock_code"
 ) -> DataFrame:
