@@ -19,7 +19,8 @@ SHARD_ROWS = 12_000
 BLOCK_ROWS = 128
 #: Terms in more than this share of a shard's rows are scored last, and only where they can still matter.
 FREQUENT = 0.3
-KEPT_TERMS = 400_000
+KEPT_TERMS = 200_000
+ROWS_AT_ONCE = 1000
 BLOCK_CHARS = 1 << 20
 STATISTICS, ROWS, QUERIES = range(3)
 _TERM = re.compile(r"\w+")
@@ -50,7 +51,7 @@ def term_vectors(rows: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids = TermIds()
-        for batch in batches:
+        for batch in (b.slice(k, ROWS_AT_ONCE) for b in batches for k in range(0, len(b), ROWS_AT_ONCE)):
             counted = [ids.counts(text.as_py()) for text in batch["text"]]
             columns = [
                 batch["id"],
@@ -129,7 +130,7 @@ def search(rows: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     aren't results. Null and blank texts match nothing; a null id comes back as -1;
     other columns are ignored.
 
-    Rows are dealt to shards of about ``SHARD_ROWS``. A task indexes a shard once
+    Rows are dealt to shards of about ``SHARD_ROWS``. Each task indexes one shard
     and lets the queries stream past it, in batches; the shards' results are merged
     by rank. Term statistics are counted over all rows.
     """
@@ -149,7 +150,7 @@ def search(rows: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     every = F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))
     streamed = asked.select(every, F.lit(QUERIES), "id", "n_terms", "terms", empty, F.lit(0.0))
     dealt = statistics.toDF(*columns).union(contents.toDF(*columns)).union(streamed.toDF(*columns))
-    dealt = dealt.repartition(shards, "shard").sortWithinPartitions("shard", "kind")
+    dealt = dealt.repartitionById(shards, "shard").sortWithinPartitions("shard", "kind")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[int, list[pa.RecordBatch]] = {STATISTICS: [], ROWS: []}
