@@ -68,16 +68,21 @@ class ShardIndex:
     """An inverted index of some rows, with each term's greatest score in every block of rows.
 
     Scores use the statistics of all rows, so results of several shards compare.
+    ``shared`` has the terms that several rows of the whole table hold, and how many do.
     """
 
-    def __init__(self, ids: np.ndarray, lengths: np.ndarray, sizes: np.ndarray, terms: np.ndarray, counts: np.ndarray, weights: dict[str, np.ndarray], mean_length: float):
+    def __init__(
+        self, ids: np.ndarray, lengths: np.ndarray, sizes: np.ndarray, terms: np.ndarray, counts: np.ndarray,
+        shared: tuple[np.ndarray, np.ndarray], total: int, mean_length: float,
+    ):
         order = np.argsort(ids, kind="stable")
         place = np.empty(len(ids), np.int64)
         place[order] = np.arange(len(ids))
         self.ids, rows = ids[order], np.repeat(place, sizes).astype(np.int32)
-        self.terms = np.sort(weights["term"])
-        number = np.searchsorted(self.terms, terms)
-        weight = weights["weight"][np.argsort(weights["term"], kind="stable")]
+        self.terms, number = np.unique(terms, return_inverse=True)
+        holders = np.ones(len(self.terms))
+        holders[np.searchsorted(self.terms, shared[0])] = shared[1]
+        weight = np.log(1 + (total - holders + 0.5) / (holders + 0.5))
         norm = K1 * (1 - B + B * lengths[order] / mean_length)
         scores = (weight[number] * counts * (K1 + 1) / (counts + norm[rows])).astype(np.float32)
         by_term = np.argsort(number.astype(np.int64) * len(ids) + rows, kind="stable")
@@ -140,15 +145,14 @@ def search(rows: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     shards = max(1, -(-total // SHARD_ROWS))
     shard = F.pmod(F.xxhash64("id", "n_terms"), F.lit(shards)).cast("int").alias("shard")
     found = stored(vectors.select(shard, F.explode("terms").alias("term")).groupBy("shard", "term").count(), "shard-terms")
-    everywhere = found.groupBy("term").agg(F.sum("count").alias("n"))
-    weight = F.log(1 + (F.lit(total) - F.col("n") + 0.5) / (F.col("n") + 0.5))
-    empty = F.array().cast("array<int>")
-    columns = ["shard", "kind", "id", "n_terms", "terms", "counts", "weight"]
-    nothing, one = F.lit(0).cast("bigint"), F.array("term")
-    statistics = found.join(everywhere, "term").select("shard", F.lit(STATISTICS), nothing, nothing, one, empty, weight)
-    contents = vectors.select(shard, F.lit(ROWS), "id", "n_terms", "terms", "counts", F.lit(0.0))
+    everywhere = found.groupBy("term").agg(F.sum("count").alias("n")).where("n > 1")
+    columns = ["shard", "kind", "id", "n_terms", "terms", "counts"]
+    no_terms, no_counts = F.lit(None).cast("array<bigint>"), F.lit(None).cast("array<int>")
+    # A term takes the place of an id here, and the number of rows that hold it that of a length.
+    statistics = found.join(everywhere, "term").select("shard", F.lit(STATISTICS), "term", "n", no_terms, no_counts)
+    contents = vectors.select(shard, F.lit(ROWS), "id", "n_terms", "terms", "counts")
     every = F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))
-    streamed = asked.select(every, F.lit(QUERIES), "id", "n_terms", "terms", empty, F.lit(0.0))
+    streamed = asked.select(every, F.lit(QUERIES), "id", "n_terms", "terms", no_counts)
     dealt = statistics.toDF(*columns).union(contents.toDF(*columns)).union(streamed.toDF(*columns))
     dealt = dealt.repartitionById(shards, "shard").sortWithinPartitions("shard", "kind")
 
@@ -165,7 +169,7 @@ def search(rows: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
                 if kind != QUERIES:
                     held[kind].append(part)
                 elif held[ROWS] or index:
-                    index = index or _indexed(held, mean_length or 1.0)
+                    index = index or _indexed(held, total, mean_length or 1.0)
                     held = {STATISTICS: [], ROWS: []}
                     yield _answers(index, part, k)
 
@@ -174,13 +178,13 @@ def search(rows: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     return results.withColumn("rank", rank).where(F.col("rank") <= k)
 
 
-def _indexed(held: dict[int, list[pa.RecordBatch]], mean_length: float) -> ShardIndex:
-    rows, terms = pa.Table.from_batches(held[ROWS]).combine_chunks(), pa.Table.from_batches(held[STATISTICS])
+def _indexed(held: dict[int, list[pa.RecordBatch]], total: int, mean_length: float) -> ShardIndex:
+    rows = pa.Table.from_batches(held[ROWS]).combine_chunks()
     flat = {name: np.concatenate([c.flatten().to_numpy() for c in rows[name].chunks]) for name in ("terms", "counts")}
     sizes = np.concatenate([np.diff(c.offsets.to_numpy()) for c in rows["terms"].chunks])
-    weights = {"term": np.concatenate([c.flatten().to_numpy() for c in terms["terms"].chunks] or [np.zeros(0, np.int64)]), "weight": terms["weight"].to_numpy()}
+    shared = [np.concatenate([np.zeros(0, np.int64), *[b[name].to_numpy() for b in held[STATISTICS]]]) for name in ("id", "n_terms")]
     ids = rows["id"].fill_null(-1).to_numpy()
-    return ShardIndex(ids, rows["n_terms"].to_numpy(), sizes, flat["terms"], flat["counts"], weights, mean_length)
+    return ShardIndex(ids, rows["n_terms"].to_numpy(), sizes, flat["terms"], flat["counts"], tuple(shared), total, mean_length)
 
 
 def _answers(index: ShardIndex, queries: pa.RecordBatch, k: int) -> pa.RecordBatch:
