@@ -15,12 +15,13 @@ from pyspark.sql import functions as F
 from tidepool.llm.storage import stored
 
 K1, B = 1.2, 0.75
-SHARD_ROWS = 12_000
+SHARD_ROWS = 20_000
 BLOCK_ROWS = 128
 #: Terms in more than this share of a shard's rows are scored last, and only where they can still matter.
 FREQUENT = 0.3
 KEPT_TERMS = 200_000
 ROWS_AT_ONCE = 1000
+POSTINGS_AT_ONCE = 1 << 20
 BLOCK_CHARS = 1 << 20
 STATISTICS, ROWS, QUERIES = range(3)
 _TERM = re.compile(r"\w+")
@@ -75,19 +76,20 @@ class ShardIndex:
         self, ids: np.ndarray, lengths: np.ndarray, sizes: np.ndarray, terms: np.ndarray, counts: np.ndarray,
         shared: tuple[np.ndarray, np.ndarray], total: int, mean_length: float,
     ):
-        order = np.argsort(ids, kind="stable")
-        place = np.empty(len(ids), np.int64)
-        place[order] = np.arange(len(ids))
-        self.ids, rows = ids[order], np.repeat(place, sizes).astype(np.int32)
-        self.terms, number = np.unique(terms, return_inverse=True)
+        self.ids, self.terms = ids, np.unique(terms)
+        number = np.searchsorted(self.terms, terms).astype(np.int32)
+        del terms
         holders = np.ones(len(self.terms))
         holders[np.searchsorted(self.terms, shared[0])] = shared[1]
         weight = np.log(1 + (total - holders + 0.5) / (holders + 0.5))
-        norm = K1 * (1 - B + B * lengths[order] / mean_length)
-        scores = (weight[number] * counts * (K1 + 1) / (counts + norm[rows])).astype(np.float32)
-        by_term = np.argsort(number.astype(np.int64) * len(ids) + rows, kind="stable")
+        rows = np.repeat(np.arange(len(ids), dtype=np.int32), sizes)
+        norm = K1 * (1 - B + B * lengths / mean_length)
+        scores = np.empty(len(rows), np.float32)
+        for part in (slice(k, k + POSTINGS_AT_ONCE) for k in range(0, len(rows), POSTINGS_AT_ONCE)):
+            scores[part] = weight[number[part]] * counts[part] * (K1 + 1) / (counts[part] + norm[rows[part]])
+        by_term = np.argsort(number, kind="stable")
         self.rows, self.scores = rows[by_term], scores[by_term]
-        self.starts = np.searchsorted(number[by_term], np.arange(len(self.terms) + 1))
+        self.starts = np.concatenate([[0], np.cumsum(np.bincount(number, minlength=len(self.terms)))])
         self.sizes = np.diff(self.starts)
         often = np.flatnonzero(self.sizes > FREQUENT * len(ids))
         self.dense_of = np.full(len(self.terms), -1)
@@ -179,12 +181,13 @@ def search(rows: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
 
 
 def _indexed(held: dict[int, list[pa.RecordBatch]], total: int, mean_length: float) -> ShardIndex:
-    rows = pa.Table.from_batches(held[ROWS]).combine_chunks()
+    rows = pa.Table.from_batches(held.pop(ROWS))
     flat = {name: np.concatenate([c.flatten().to_numpy() for c in rows[name].chunks]) for name in ("terms", "counts")}
     sizes = np.concatenate([np.diff(c.offsets.to_numpy()) for c in rows["terms"].chunks])
     shared = [np.concatenate([np.zeros(0, np.int64), *[b[name].to_numpy() for b in held[STATISTICS]]]) for name in ("id", "n_terms")]
-    ids = rows["id"].fill_null(-1).to_numpy()
-    return ShardIndex(ids, rows["n_terms"].to_numpy(), sizes, flat["terms"], flat["counts"], tuple(shared), total, mean_length)
+    ids, lengths = rows["id"].fill_null(-1).to_numpy(), rows["n_terms"].to_numpy()
+    del rows
+    return ShardIndex(ids, lengths, sizes, flat.pop("terms"), flat.pop("counts"), tuple(shared), total, mean_length)
 
 
 def _answers(index: ShardIndex, queries: pa.RecordBatch, k: int) -> pa.RecordBatch:
