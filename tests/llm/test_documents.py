@@ -242,7 +242,8 @@ def plain_search(texts, queries, k):
 
 
 def test_search_is_exact_over_several_shards(spark, docs, monkeypatch):
-    monkeypatch.setattr(search, "SHARD_ROWS", 70)
+    monkeypatch.setattr(search, "SHARD_POSTINGS", 900)
+    monkeypatch.setattr(search, "QUERY_TERMS", 200)
     rng = random.Random(9)
     vocabulary = [f"w{int(rng.paretovariate(0.6)) % 400}" for _ in range(3000)]
     texts = [" ".join(rng.choices(vocabulary, k=rng.randrange(1, 60))) for _ in range(300)] + [None, "", "unique"]
@@ -255,6 +256,8 @@ def test_search_is_exact_over_several_shards(spark, docs, monkeypatch):
     for q, scores in found.items():
         assert np.allclose(scores, [-s for s, _ in expected[q]], atol=1e-3)
     assert search.search(rows.where("false"), rows).count() == 0
+    asked = rows.where("id = 20")
+    assert search.search(rows, asked.union(asked), k=3).count() == 3
 
 
 # Word pieces

@@ -2,119 +2,115 @@
 
 from __future__ import annotations
 
-import re
-from collections import Counter
+import math
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidepool.llm.storage import stored
 
 K1, B = 1.2, 0.75
-SHARD_ROWS = 20_000
+#: Terms of rows, each counted once a row, in one shard's index.
+SHARD_POSTINGS = 3 << 20
+#: Queries are broadcast in blocks of about so many terms and queries.
+QUERY_TERMS, QUERY_ROWS = 4 << 20, 1 << 16
 BLOCK_ROWS = 128
 #: Terms in more than this share of a shard's rows are scored last, and only where they can still matter.
-FREQUENT = 0.3
-KEPT_TERMS = 200_000
-ROWS_AT_ONCE = 1000
-POSTINGS_AT_ONCE = 1 << 20
-BLOCK_CHARS = 1 << 20
-STATISTICS, ROWS, QUERIES = range(3)
-_TERM = re.compile(r"\w+")
-
-
-class TermIds(dict):
-    """64-bit hashes of terms; at most ``KEPT_TERMS`` are remembered."""
-
-    def __missing__(self, term: str) -> int:
-        if len(self) >= KEPT_TERMS:
-            self.clear()
-        digest = xxhash.xxh64_intdigest(term.encode("utf-8", "replace"))
-        self[term] = digest = digest - (digest >> 63 << 64)
-        return digest
-
-    def counts(self, text: str | None) -> Counter[int]:
-        """How often each term occurs in a whole text."""
-        found, start = Counter(), 0
-        while text and start < len(text):
-            end = text.find(" ", start + BLOCK_CHARS)
-            found.update(_TERM.findall(text[start : end if end > 0 else None].lower()))
-            start = end if end > 0 else len(text)
-        return Counter({self[term]: n for term, n in found.items()})
+FREQUENT = 0.2
+ROWS_AT_ONCE = 2000
+BETWEEN_TERMS = r"[^\p{L}\p{N}_]+"
+POSTING = np.dtype([("row", np.int32), ("score", np.float32)])
+ANSWERS = "query_id bigint, best array<struct<loss: double, id: bigint>>"
 
 
 def term_vectors(rows: DataFrame) -> DataFrame:
-    """``(id, terms, counts, n_terms)`` for every row of ``rows (id, text)``."""
+    """``(id, terms, counts, n_terms)`` for every row of ``rows (id, text)``.
+
+    Terms are runs of letters, digits and underscores, lower-cased, as 64-bit hashes.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids = TermIds()
         for batch in (b.slice(k, ROWS_AT_ONCE) for b in batches for k in range(0, len(b), ROWS_AT_ONCE)):
-            counted = [ids.counts(text.as_py()) for text in batch["text"]]
+            words = pc.split_pattern_regex(pc.utf8_lower(batch["text"].fill_null("")), BETWEEN_TERMS)
+            row = pc.list_parent_indices(words).to_numpy().astype(np.int64)
+            found = words.flatten().dictionary_encode()
+            names = found.dictionary.cast(pa.binary()).to_pylist()
+            hashes = np.fromiter(map(xxhash.xxh64_intdigest, names), np.uint64, len(names)).view(np.int64)
+            kept = np.array([name != b"" for name in names], bool)[found.indices.to_numpy()]
+            pairs, counts = np.unique((row * len(names) + found.indices.to_numpy())[kept], return_counts=True)
+            row, term = np.divmod(pairs, max(1, len(names)))
+            starts = pa.array(np.searchsorted(row, np.arange(len(batch) + 1)), pa.int32())
+            lengths = np.bincount(row, counts, len(batch)).astype(np.int64)
             columns = [
                 batch["id"],
-                pa.array([np.fromiter(c.keys(), np.int64, len(c)) for c in counted], pa.list_(pa.int64())),
-                pa.array([np.fromiter(c.values(), np.int32, len(c)) for c in counted], pa.list_(pa.int32())),
-                pa.array([c.total() for c in counted], pa.int64()),
+                pa.ListArray.from_arrays(starts, pa.array(hashes[term])),
+                pa.ListArray.from_arrays(starts, pa.array(counts, pa.int32())),
+                pa.array(lengths),
             ]
             yield pa.RecordBatch.from_arrays(columns, ["id", "terms", "counts", "n_terms"])
 
     return rows.mapInArrow(run, "id bigint, terms array<bigint>, counts array<int>, n_terms bigint")
 
 
+class Queries(NamedTuple):
+    """A block of queries; their terms are places in ``vocabulary``, which is sorted."""
+
+    ids: np.ndarray
+    starts: np.ndarray
+    terms: np.ndarray
+    vocabulary: np.ndarray
+    weights: np.ndarray
+
+
 class ShardIndex:
-    """An inverted index of some rows, with each term's greatest score in every block of rows.
+    """An inverted index of some rows, with each frequent term's greatest score in every block of rows.
 
-    Scores use the statistics of all rows, so results of several shards compare.
-    ``shared`` has the terms that several rows of the whole table hold, and how many do.
+    It holds the terms of ``queries``. Their weights come from all rows of the
+    table, so results of several shards compare.
     """
 
-    def __init__(
-        self, ids: np.ndarray, lengths: np.ndarray, sizes: np.ndarray, terms: np.ndarray, counts: np.ndarray,
-        shared: tuple[np.ndarray, np.ndarray], total: int, mean_length: float,
-    ):
-        self.ids, self.terms = ids, np.unique(terms)
-        number = np.searchsorted(self.terms, terms).astype(np.int32)
-        del terms
-        holders = np.ones(len(self.terms))
-        holders[np.searchsorted(self.terms, shared[0])] = shared[1]
-        weight = np.log(1 + (total - holders + 0.5) / (holders + 0.5))
-        rows = np.repeat(np.arange(len(ids), dtype=np.int32), sizes)
-        norm = K1 * (1 - B + B * lengths / mean_length)
-        scores = np.empty(len(rows), np.float32)
-        for part in (slice(k, k + POSTINGS_AT_ONCE) for k in range(0, len(rows), POSTINGS_AT_ONCE)):
-            scores[part] = weight[number[part]] * counts[part] * (K1 + 1) / (counts[part] + norm[rows[part]])
-        by_term = np.argsort(number, kind="stable")
-        self.rows, self.scores = rows[by_term], scores[by_term]
-        self.starts = np.concatenate([[0], np.cumsum(np.bincount(number, minlength=len(self.terms)))])
-        self.sizes = np.diff(self.starts)
-        often = np.flatnonzero(self.sizes > FREQUENT * len(ids))
-        self.dense_of = np.full(len(self.terms), -1)
+    def __init__(self, ids: np.ndarray, lengths: np.ndarray, sizes: np.ndarray, terms: np.ndarray, counts: np.ndarray, queries: Queries, mean_length: float):
+        self.ids = ids
+        place = np.searchsorted(queries.vocabulary, terms).astype(np.int32)
+        place[place == len(queries.vocabulary)] = 0
+        asked = np.flatnonzero(queries.vocabulary[place] == terms)
+        asked = asked[np.argsort(place[asked], kind="stable")]
+        place, counts = place[asked], counts[asked]
+        postings = np.empty(len(asked), POSTING)
+        postings["row"] = np.repeat(np.arange(len(ids), dtype=np.int32), sizes)[asked]
+        norm = (K1 * (1 - B + B * lengths / mean_length)).astype(np.float32)
+        postings["score"] = queries.weights[place] * counts * np.float32(K1 + 1) / (counts + norm[postings["row"]])
+        held = np.bincount(place, minlength=len(queries.vocabulary))
+        self.starts = np.concatenate([[0], np.cumsum(held)])
+        often = np.flatnonzero(held > FREQUENT * len(ids))
+        self.dense_of = np.full(len(held), -1, np.int32)
         self.dense_of[often] = np.arange(len(often))
         blocks = -(-len(ids) // BLOCK_ROWS)
         self.dense = np.zeros((len(often), blocks * BLOCK_ROWS), np.float32)
         for k, term in enumerate(often):
-            part = slice(self.starts[term], self.starts[term + 1])
-            self.dense[k, self.rows[part]] = self.scores[part]
+            part = postings[self.starts[term] : self.starts[term + 1]]
+            self.dense[k, part["row"]] = part["score"]
         self.block_max = self.dense.reshape(len(often), blocks, BLOCK_ROWS).max(axis=2)
+        self.postings = postings.view(np.int64)  # whole postings copy faster than their two fields
 
-    def top(self, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    def top(self, terms: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """The ``k`` best rows for a query's distinct terms, and their scores.
 
         The rarer terms are scored first. What the frequent ones can add at most is
         known for every block of rows; only rows that can still reach the best ``k``
         with it get their full score.
         """
-        at = np.searchsorted(self.terms, query)
-        at = np.unique(at[self.terms[np.minimum(at, len(self.terms) - 1)] == query])
-        dense = self.dense_of[at]
-        starts, sizes = self.starts[at[dense < 0]], self.sizes[at[dense < 0]]
-        picked = np.arange(sizes.sum()) + np.repeat(starts - np.concatenate([[0], np.cumsum(sizes)[:-1]]) if len(sizes) else starts, sizes)
-        partial = np.bincount(self.rows[picked], self.scores[picked], self.dense.shape[1])
-        dense = dense[dense >= 0]
+        dense = self.dense_of[terms]
+        rare, dense = terms[dense < 0], dense[dense >= 0]
+        parts = [self.postings[a:b] for a, b in zip(self.starts[rare].tolist(), self.starts[rare + 1].tolist(), strict=True)]
+        picked = np.concatenate([self.postings[:0], *parts]).view(POSTING)
+        partial = np.bincount(picked["row"], picked["score"], self.dense.shape[1])
         bound = partial.reshape(-1, BLOCK_ROWS) + self.block_max[dense].sum(axis=0, dtype=np.float64)[:, None]
         bound = bound.ravel()[: len(self.ids)]
         if len(bound) > k:
@@ -135,63 +131,80 @@ def search(rows: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     ``rows`` and ``queries`` have id and text. Every distinct term of a query's
     whole text counts once. Ties rank by id; rows that share no term with a query
     aren't results. Null and blank texts match nothing; a null id comes back as -1;
-    other columns are ignored.
+    a repeated query is answered once, and queries that share an id but not their
+    text share one list of results; other columns are ignored.
 
-    Rows are dealt to shards of about ``SHARD_ROWS``. Each task indexes one shard
-    and lets the queries stream past it, in batches; the shards' results are merged
-    by rank. Term statistics are counted over all rows.
+    Term statistics are counted over all rows. The queries are broadcast in blocks
+    of bounded size. For each block every task indexes its share of the rows and
+    answers the block from it, so neither rows nor queries are shuffled; the
+    shards' best rows are merged in two steps.
     """
     vectors = stored(term_vectors(rows.select(F.col("id").cast("bigint"), "text")), "term-vectors")
-    asked = stored(term_vectors(queries.select(F.col("id").cast("bigint"), "text")), "query-vectors")
-    total, mean_length = vectors.agg(F.count("*"), F.avg("n_terms")).first()
-    shards = max(1, -(-total // SHARD_ROWS))
-    shard = F.pmod(F.xxhash64("id", "n_terms"), F.lit(shards)).cast("int").alias("shard")
-    found = stored(vectors.select(shard, F.explode("terms").alias("term")).groupBy("shard", "term").count(), "shard-terms")
-    everywhere = found.groupBy("term").agg(F.sum("count").alias("n")).where("n > 1")
-    columns = ["shard", "kind", "id", "n_terms", "terms", "counts"]
-    no_terms, no_counts = F.lit(None).cast("array<bigint>"), F.lit(None).cast("array<int>")
-    # A term takes the place of an id here, and the number of rows that hold it that of a length.
-    statistics = found.join(everywhere, "term").select("shard", F.lit(STATISTICS), "term", "n", no_terms, no_counts)
-    contents = vectors.select(shard, F.lit(ROWS), "id", "n_terms", "terms", "counts")
-    every = F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))
-    streamed = asked.select(every, F.lit(QUERIES), "id", "n_terms", "terms", no_counts)
-    dealt = statistics.toDF(*columns).union(contents.toDF(*columns)).union(streamed.toDF(*columns))
-    dealt = dealt.repartitionById(shards, "shard").sortWithinPartitions("shard", "kind")
+    distinct = queries.select(F.col("id").cast("bigint"), "text").distinct()
+    asked = stored(term_vectors(distinct).select("id", "terms"), "query-vectors")
+    holders = stored(vectors.select(F.explode("terms").alias("term")).groupBy("term").count(), "term-rows")
+    total, mean_length, postings = vectors.agg(F.count("*"), F.avg("n_terms"), F.sum(F.size("terms"))).first()
+    n_queries, n_terms = asked.agg(F.count("*"), F.sum(F.size("terms"))).first()
+    shards = math.ceil((postings or 1) / SHARD_POSTINGS)
+    blocks = max(1, math.ceil((n_terms or 0) / QUERY_TERMS), math.ceil(n_queries / QUERY_ROWS))
+    found = None
+    for block in range(blocks):
+        part = asked.where(F.pmod(F.xxhash64("id", "terms"), F.lit(blocks)) == block)
+        sent = rows.sparkSession.sparkContext.broadcast(_queries(part, holders, total))
+        answering = _answering(sent, k, mean_length or 1.0)
+        answers = stored(vectors.coalesce(shards).mapInArrow(answering, ANSWERS), "shard-results")
+        sent.destroy()
+        found = found.union(answers) if found else answers
+    best = F.slice(F.array_sort(F.flatten(F.collect_list("best"))), 1, k).alias("best")
+    some = F.pmod(F.xxhash64("best"), F.lit(math.isqrt(shards))).alias("some")
+    merged = found.groupBy("query_id", some).agg(best).groupBy("query_id").agg(best)
+    ranked = merged.select("query_id", F.posexplode("best").alias("rank", "hit"))
+    return ranked.select("query_id", "hit.id", (-F.col("hit.loss")).alias("score"), (F.col("rank") + 1).alias("rank"))
+
+
+def _queries(asked: DataFrame, holders: DataFrame, total: int) -> Queries:
+    """One block of queries with the weights of their terms; terms that no row holds are left out."""
+    wanted = asked.select(F.explode("terms").alias("term")).distinct()
+    known = holders.join(wanted, "term", "left_semi").toArrow().sort_by("term")
+    vocabulary, n = known["term"].to_numpy(), known["count"].to_numpy()
+    table = asked.toArrow().combine_chunks()
+    terms = pc.list_flatten(table["terms"]).to_numpy()
+    query = pc.list_parent_indices(table["terms"]).to_numpy()
+    held = np.isin(terms, vocabulary)
+    places = np.searchsorted(vocabulary, terms[held]).astype(np.int32)
+    starts = np.searchsorted(query[held], np.arange(len(table) + 1))
+    weights = np.log(1 + (total - n + 0.5) / (n + 0.5)).astype(np.float32)
+    return Queries(table["id"].fill_null(-1).to_numpy(), starts, places, vocabulary, weights)
+
+
+def _answering(sent, k: int, mean_length: float):
+    """A function for ``mapInArrow`` that answers a block of queries from the rows of its task."""
+
+    def answers(held: list[pa.RecordBatch], queries: Queries) -> pa.RecordBatch:
+        terms, counts = (np.concatenate([b[name].flatten().to_numpy() for b in held]) for name in ("terms", "counts"))
+        sizes = np.concatenate([pc.list_value_length(b["terms"]).to_numpy() for b in held])
+        ids, lengths = (np.concatenate([b[name].fill_null(-1).to_numpy() for b in held]) for name in ("id", "n_terms"))
+        held.clear()
+        index = ShardIndex(ids, lengths, sizes, terms, counts, queries, mean_length)
+        del terms, counts
+        found = [index.top(queries.terms[a:b], k) if b > a else (ids[:0], lengths[:0]) for a, b in zip(queries.starts, queries.starts[1:], strict=False)]
+        starts = np.concatenate([[0], np.cumsum([len(rows) for rows, _ in found])])
+        rows, scores = (np.concatenate(x) for x in zip(*found, strict=True))
+        hits = pa.StructArray.from_arrays([pa.array(-scores, pa.float64()), pa.array(rows, pa.int64())], names=["loss", "id"])
+        best = pa.ListArray.from_arrays(pa.array(starts, pa.int32()), hits)
+        return pa.RecordBatch.from_arrays([pa.array(queries.ids), best], ["query_id", "best"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: dict[int, list[pa.RecordBatch]] = {STATISTICS: [], ROWS: []}
-        current, index = None, None
+        queries, held, size = sent.value, [], 0
+        if not len(queries.ids) or not len(queries.vocabulary):
+            return
         for batch in batches:
-            keys = np.stack([batch["shard"].to_numpy(), batch["kind"].to_numpy()])
-            edges = [0, *(np.flatnonzero(np.any(np.diff(keys), axis=0)) + 1).tolist(), len(batch)]
-            for a, b in zip(edges, edges[1:], strict=False):
-                part, (of, kind) = batch.slice(a, b - a), keys[:, a].tolist()
-                if of != current:
-                    current, index, held = of, None, {STATISTICS: [], ROWS: []}
-                if kind != QUERIES:
-                    held[kind].append(part)
-                elif held[ROWS] or index:
-                    index = index or _indexed(held, total, mean_length or 1.0)
-                    held = {STATISTICS: [], ROWS: []}
-                    yield _answers(index, part, k)
-
-    results = dealt.mapInArrow(run, "query_id bigint, id bigint, score double")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
-    return results.withColumn("rank", rank).where(F.col("rank") <= k)
-
-
-def _indexed(held: dict[int, list[pa.RecordBatch]], total: int, mean_length: float) -> ShardIndex:
-    rows = pa.Table.from_batches(held.pop(ROWS))
-    flat = {name: np.concatenate([c.flatten().to_numpy() for c in rows[name].chunks]) for name in ("terms", "counts")}
-    sizes = np.concatenate([np.diff(c.offsets.to_numpy()) for c in rows["terms"].chunks])
-    shared = [np.concatenate([np.zeros(0, np.int64), *[b[name].to_numpy() for b in held[STATISTICS]]]) for name in ("id", "n_terms")]
-    ids, lengths = rows["id"].fill_null(-1).to_numpy(), rows["n_terms"].to_numpy()
-    del rows
-    return ShardIndex(ids, lengths, sizes, flat.pop("terms"), flat.pop("counts"), tuple(shared), total, mean_length)
-
-
-def _answers(index: ShardIndex, queries: pa.RecordBatch, k: int) -> pa.RecordBatch:
-    found = [index.top(terms.values.to_numpy(), k) if len(terms) and len(index.terms) else ((), ()) for terms in queries["terms"]]
-    ids = np.repeat(queries["id"].fill_null(-1).to_numpy(), [len(rows) for rows, _ in found])
-    columns = [ids.astype(np.int64), np.concatenate([np.asarray(r, np.int64) for r, _ in found]), np.concatenate([np.asarray(s, float) for _, s in found])]
-    return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["query_id", "id", "score"])
+            held.append(batch)
+            size += len(batch["terms"].flatten())
+            if size > 1.5 * SHARD_POSTINGS:
+                yield answers(held, queries)
+                size = 0
+        if size:
+            yield answers(held, queries)
+
+    return run
