@@ -17,7 +17,7 @@ from tidepool.llm.storage import stored
 
 K1, B = 1.2, 0.75
 #: Terms of rows, each counted once a row, in one shard's index.
-SHARD_POSTINGS = 3 << 20
+SHARD_POSTINGS = 3 << 19
 #: Queries are broadcast in blocks of about so many terms and queries.
 QUERY_TERMS, QUERY_ROWS = 4 << 20, 1 << 16
 BLOCK_ROWS = 128
@@ -36,7 +36,7 @@ def term_vectors(rows: DataFrame) -> DataFrame:
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (b.slice(k, ROWS_AT_ONCE) for b in batches for k in range(0, len(b), ROWS_AT_ONCE)):
+        for batch in (b.slice(at, ROWS_AT_ONCE) for b in batches for at in range(0, len(b), ROWS_AT_ONCE)):
             words = pc.split_pattern_regex(pc.utf8_lower(batch["text"].fill_null("")), BETWEEN_TERMS)
             row = pc.list_parent_indices(words).to_numpy().astype(np.int64)
             found = words.flatten().dictionary_encode()
@@ -81,7 +81,7 @@ class ShardIndex:
         place[place == len(queries.vocabulary)] = 0
         asked = np.flatnonzero(queries.vocabulary[place] == terms)
         asked = asked[np.argsort(place[asked], kind="stable")]
-        place, counts = place[asked], counts[asked]
+        place, counts = place[asked], counts[asked].astype(np.float32)
         postings = np.empty(len(asked), POSTING)
         postings["row"] = np.repeat(np.arange(len(ids), dtype=np.int32), sizes)[asked]
         norm = (K1 * (1 - B + B * lengths / mean_length)).astype(np.float32)
@@ -198,7 +198,7 @@ def _answering(sent, k: int, mean_length: float):
         queries, held, size = sent.value, [], 0
         if not len(queries.ids) or not len(queries.vocabulary):
             return
-        for batch in batches:
+        for batch in (b.slice(at, ROWS_AT_ONCE) for b in batches for at in range(0, len(b), ROWS_AT_ONCE)):
             held.append(batch)
             size += len(batch["terms"].flatten())
             if size > 1.5 * SHARD_POSTINGS:
