@@ -258,6 +258,7 @@ def test_search_is_exact_over_several_shards(spark, docs, monkeypatch):
     assert search.search(rows.where("false"), rows).count() == 0
     asked = rows.where("id = 20")
     assert search.search(rows, asked.union(asked), k=3).count() == 3
+    assert search.search(rows, rows.where("id = 301")).count() == 0
 
 
 # Word pieces

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -177,7 +178,7 @@ def _queries(asked: DataFrame, holders: DataFrame, total: int) -> Queries:
     return Queries(table["id"].fill_null(-1).to_numpy(), starts, places, vocabulary, weights)
 
 
-def _answering(sent, k: int, mean_length: float):
+def _answering(sent: Broadcast, k: int, mean_length: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """A function for ``mapInArrow`` that answers a block of queries from the rows of its task."""
 
     def answers(held: list[pa.RecordBatch], queries: Queries) -> pa.RecordBatch:
@@ -187,7 +188,8 @@ def _answering(sent, k: int, mean_length: float):
         held.clear()
         index = ShardIndex(ids, lengths, sizes, terms, counts, queries, mean_length)
         del terms, counts
-        found = [index.top(queries.terms[a:b], k) if b > a else (ids[:0], lengths[:0]) for a, b in zip(queries.starts, queries.starts[1:], strict=False)]
+        parts = zip(queries.starts, queries.starts[1:], strict=False)
+        found = [index.top(queries.terms[a:b], k) if b > a else (ids[:0], lengths[:0]) for a, b in parts]
         starts = np.concatenate([[0], np.cumsum([len(rows) for rows, _ in found])])
         rows, scores = (np.concatenate(x) for x in zip(*found, strict=True))
         hits = pa.StructArray.from_arrays([pa.array(-scores, pa.float64()), pa.array(rows, pa.int64())], names=["loss", "id"])
