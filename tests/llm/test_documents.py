@@ -80,27 +80,15 @@ def test_near_duplicates_group_copies_and_empty_texts(spark, docs):
 
 
 def plain_dedup(texts, min_words):
-    """Delete every window of whole lines that occurred before, with the lines that follow it in the first occurrence."""
-    first, out = {}, []
-    split = [[line.strip() for line in (t or "").split("\n") if line.strip()] for t in texts]
-    for d, doc in enumerate(split):
+    """Delete every run of whole lines with enough words that started earlier anywhere."""
+    seen, out = set(), []
+    for text in texts:
+        doc = [line.strip() for line in (text or "").split("\n") if line.strip()]
         gone = set()
         for a in range(len(doc)):
-            b, total = a, 0
-            while b < len(doc) and total < min_words:
-                total += len(doc[b].split())
-                b += 1
-            if total < min_words:
-                break
-            key = tuple(doc[a:b])
-            if key in first:
-                source, at = first[key]
-                other, size = split[source][at:], b - a
-                while a + size < len(doc) and size < len(other) and other[size] == doc[a + size]:
-                    size += 1
-                gone.update(range(a, a + size))
-            else:
-                first[key] = (d, a)
+            runs = [tuple(doc[a:b]) for b in range(a + 1, len(doc) + 1) if sum(len(line.split()) for line in doc[a:b]) >= min_words]
+            gone.update(*(range(a, a + len(run)) for run in runs if run in seen))
+            seen.update(runs)
         out.append([line for i, line in enumerate(doc) if i not in gone])
     return out
 
@@ -132,6 +120,14 @@ def test_a_shared_passage_stays_once_and_other_columns_pass(spark, docs):
     assert found[6]["runs"] == "kept"
 
 
+def test_a_repeat_extends_as_far_as_any_earlier_text_goes_on_alike(docs):
+    rng = random.Random(8)
+    passage, *more = (prose(rng, n) for n in (60, 20, 20, 20))
+    texts = [passage, f"{passage}\n{more[0]}", f"{passage}\n{more[1]}\n{more[2]}", f"{passage}\n{more[1]}\n{more[0]}", f"{passage}\n{more[0]}"]
+    found = {r["doc_id"]: r["text"] for r in lines.deduplicated(docs(*texts)).select("doc.doc_id", "text").collect()}
+    assert [found[i] for i in range(5)] == [passage, more[0], f"{more[1]}\n{more[2]}", more[0], ""]
+
+
 # Benchmark items
 
 

@@ -15,18 +15,19 @@ from tidepool.llm.storage import held, stored, text_key
 
 MIN_WORDS = 50
 ROWS_AT_ONCE = 1000
-_WINDOWS = "struct<start:int,end:int,hash:bigint,tail:array<bigint>>"
+_WINDOWS = "struct<start:int,end:int,hash:bigint>"
 
 
-def windows(text: str, min_words: int = MIN_WORDS) -> list[tuple[int, int, int, list[int]]]:
-    """The winnowed windows of a text, as rows of anchor, start, end, hash and tail.
+def windows(text: str, min_words: int = MIN_WORDS) -> list[tuple[int, int, int, int, int]]:
+    """The winnowed windows of a text, as rows of anchor, its place, start, end and hash.
 
     Blank lines don't count, and white space around a line is ignored. A window
     starts at each line and has as many lines as it takes to reach ``min_words``
     words; its anchor is its least line hash, so that any two texts that share
-    ``min_words`` words in a run of whole lines share an anchor. The tail holds
-    the hashes of the lines after the window that the next window adds, but for
-    its last.
+    ``min_words`` words in a run of whole lines share an anchor. The next window
+    may end several lines further on; for each end in between, the longer window
+    has a row too, with the same anchor. So every run of at least ``min_words``
+    words is made up of windows that have rows.
     """
     lines = [line for raw in (text or "").split("\n") if (line := raw.strip())]
     hashes = np.array([xxhash.xxh64_intdigest(line.encode("utf-8", "replace")) for line in lines], np.uint64).view(np.int64)
@@ -46,9 +47,12 @@ def windows(text: str, min_words: int = MIN_WORDS) -> list[tuple[int, int, int,
             low = start + int(hashes[start:end].argmin())
         elif (fresh := hashes[low + 1 : end]).size and fresh.min() < hashes[low]:
             low += 1 + int(fresh.argmin())
-        following = ends[start + 1] - 1 if start + 1 < len(ends) else end
-        digest = xxhash.xxh64_intdigest(hashes[start:end].tobytes())
-        found.append((int(hashes[low]), low, start, end, digest - (digest >> 63 << 64), hashes[end : max(end, following)].tolist()))
+        following = ends[start + 1] if start + 1 < len(ends) else end
+        state = xxhash.xxh64(hashes[start:end].tobytes())
+        for longer in range(end, max(end + 1, following)):
+            state.update(hashes[end:longer][-1:].tobytes())
+            digest = state.intdigest()
+            found.append((int(hashes[low]), low, start, longer, digest - (digest >> 63 << 64)))
     return found
 
 
@@ -58,18 +62,18 @@ def fingerprints(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         schema = pa.schema(
             [("doc_id", pa.int64()), ("text_key", pa.int64()), ("anchor", pa.int64())]
-            + [("windows", pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("hash", pa.int64()), ("tail", pa.list_(pa.int64()))])))]
+            + [("windows", pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("hash", pa.int64())])))]
         )
         held.cache_clear()
         for batch in (b.slice(k, ROWS_AT_ONCE) for b in batches for k in range(0, len(b), ROWS_AT_ONCE)):
             rows: list[dict] = []
             for doc_id, key, text in zip(*(batch[c].to_pylist() for c in ("doc_id", "text_key", "text")), strict=True):
                 at = None
-                for anchor, place, start, end, digest, tail in windows(text, min_words):
+                for anchor, place, start, end, digest in windows(text, min_words):
                     if place != at:
                         rows.append({"doc_id": doc_id, "text_key": key, "anchor": anchor, "windows": []})
                         at = place
-                    rows[-1]["windows"].append({"start": start, "end": end, "hash": digest, "tail": tail})
+                    rows[-1]["windows"].append({"start": start, "end": end, "hash": digest})
             yield pa.RecordBatch.from_pylist(rows, schema)
 
     rows = docs.select(F.col("doc_id").cast("bigint"), text_key().alias("text_key"), "text")
@@ -84,22 +88,19 @@ def repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
 
     Anchors that occur once are dropped after a count. The windows of the others
     are grouped by their whole content, and every one but the first is a repeat.
-    Windows that start earlier carry a match to the left, up to where it begins;
-    to the right, the lines after a window are compared with those after its
-    first occurrence. Each repeat is joined with one first occurrence, so the work
-    grows with the number of lines, not with the square of a line's frequency.
+    A match reaches as far to both sides as any earlier text goes on alike, since
+    each part of it is a window of its own. Each repeat is joined with one first
+    occurrence, so the work grows with the number of lines, not with the square of
+    a line's frequency.
     """
     prints = stored(fingerprints(docs, min_words), "line-fingerprints")
     repeated = prints.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
     shared = prints.join(repeated, "anchor", "left_semi").select("doc_id", "text_key", F.inline("windows"))
     shared = stored(shared, "line-windows")
-    place = F.struct("doc_id", "text_key", "start", "tail")
+    place = F.struct("doc_id", "text_key", "start")
     first = shared.groupBy("hash").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1")
-    later = shared.join(first, "hash").where(~F.struct("doc_id", "text_key", "start").eqNullSafe(F.struct("first.doc_id", "first.text_key", "first.start")))
-    same = F.zip_with("tail", "first.tail", lambda a, b: F.coalesce(a == b, F.lit(False)))
-    more = F.coalesce(F.nullif(F.array_position(same, F.lit(False)), F.lit(0)) - 1, F.size(same))
-    run = F.struct("start", (F.col("end") + more).cast("int").alias("end"))
-    return later.groupBy("doc_id", "text_key").agg(F.collect_list(run).alias("runs"))
+    later = shared.join(first, "hash").where(~place.eqNullSafe(F.col("first")))
+    return later.groupBy("doc_id", "text_key").agg(F.collect_list(F.struct("start", "end")).alias("runs"))
 
 
 def without_runs(text: str | None, runs: list | None) -> tuple[str | None, int]:
