@@ -195,6 +195,24 @@ def test_license_scan_places_and_labels(docs):
     assert found[5]["n_words"] == 0 and found[4]["n_words"] == 4
 
 
+def test_official_names_get_their_own_label(docs):
+    names = {
+        "Creative Commons Attribution 4.0 International": "cc-by",
+        "Creative Commons Attribution-ShareAlike 4.0 International": "cc-by-sa",
+        "Creative Commons Attribution-Share Alike 3.0 Unported": "cc-by-sa",
+        "Creative Commons Attribution-NonCommercial 4.0": "cc-by-nc",
+        "Creative Commons Attribution-NoDerivatives 4.0": "cc-by-nd",
+        "Creative Commons Attribution-No Derivative Works 3.0": "cc-by-nd",
+        "Creative Commons Attribution-NonCommercial-ShareAlike 4.0": "cc-by-nc-sa",
+        "Creative Commons Attribution-NonCommercial-NoDerivatives 4.0": "cc-by-nc-nd",
+        "Creative Commons Attribution-NoDerivs-NonCommercial 1.0": "cc-by-nc-nd",
+        "Beerware license": "beerware",
+        "THE BEER-WARE LICENSE (Revision 42)": "beerware",
+    }
+    found = {r["doc_id"]: r["labels"] for r in licenses.license_scan(docs(*names)).collect()}
+    assert {name: found[i] for i, name in enumerate(names)} == names
+
+
 def test_license_phrases_match_a_plain_scan(docs):
     rng = random.Random(8)
     bits = ["gnu", "general", "public", "license", "apache", "cc", "by", "mit", "MIT", "é", "x1"]

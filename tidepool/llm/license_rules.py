@@ -4,7 +4,12 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
+#: Parts of the full names of Creative Commons licences.
+ALIKE, UNPAID, UNCHANGED = "share(?: )?alike", "non(?: )?commercial", "no(?: )?deriv(?:s|atives?)(?: works)?"
+EDITION = "(?: [1-4] [05])?(?: (?:international|unported|generic))?"
+
 #: Lower-case words of a licence's name as a pattern, where ``V`` stands for an optional "version" or "v".
+#: A gap that may be missing is written ``(?: )?``.
 #: Columns: label, a word that every match has, name, identifier in SPDX style.
 LICENSES = [
     ("afl-3.0", "academic", "academic free license V?3 0", "afl 3 0"),
@@ -14,7 +19,8 @@ LICENSES = [
     ("apsl-2.0", "apple", "apple public source license(?: V?2(?: 0)?)?", "apsl 2 0"),
     ("artistic-1.0", "artistic", "artistic license V?1 0", "artistic 1 0"),
     ("artistic-2.0", "artistic", "artistic license(?: V?2(?: 0)?)?", "artistic 2 0"),
-    ("beerware", "beer", "beer ?ware license(?: revision 42)?", "beerware"),
+    ("beerware", "beer", "beer ware license(?: revision 42)?", "beerware"),
+    ("beerware", "beerware", "beerware license(?: revision 42)?", "beerware"),
     ("blueoak-1.0.0", "oak", "blue oak model license(?: 1 0 0)?", "blueoak 1 0 0"),
     ("bsd-1-clause", "bsd", "(?:1|one) clause bsd license", "bsd 1 clause"),
     ("bsd-2-clause", "bsd", "(?:(?:2|two) clause|simplified|freebsd) bsd license", "bsd 2 clause"),
@@ -44,10 +50,12 @@ LICENSES = [
     ("cc-by-nc-nd-3.0", "cc", "cc by nc nd 3 0", "cc by nc nd 3 0"),
     ("cc-by-nc-nd-4.0", "cc", "cc by nc nd 4 0", "cc by nc nd 4 0"),
     ("cc-by-nc-nd", "cc", "cc by nc nd", "cc by nc nd"),
-    ("cc-by", "commons", "creative commons attribution(?: [1-4] [05])?(?: (?:international|unported|generic))?", "cc by"),
-    ("cc-by-sa", "commons", "creative commons attribution share ?alike(?: [1-4] [05])?", "cc by sa"),
-    ("cc-by-nc", "commons", "creative commons attribution non ?commercial(?: [1-4] [05])?", "cc by nc"),
-    ("cc-by-nd", "commons", "creative commons attribution no ?deriv(?:ative)?s(?: [1-4] [05])?", "cc by nd"),
+    ("cc-by", "commons", f"creative commons attribution{EDITION}", "cc by"),
+    ("cc-by-sa", "commons", f"creative commons attribution {ALIKE}{EDITION}", "cc by sa"),
+    ("cc-by-nc", "commons", f"creative commons attribution {UNPAID}{EDITION}", "cc by nc"),
+    ("cc-by-nd", "commons", f"creative commons attribution {UNCHANGED}{EDITION}", "cc by nd"),
+    ("cc-by-nc-sa", "commons", f"creative commons attribution {UNPAID} {ALIKE}{EDITION}", "cc by nc sa"),
+    ("cc-by-nc-nd", "commons", f"creative commons attribution (?:{UNPAID} {UNCHANGED}|{UNCHANGED} {UNPAID}){EDITION}", "cc by nc nd"),
     ("cc0-1.0", "cc0", "cc0(?: 1 0)?(?: universal)?", "cc0 1 0"),
     ("cc0-1.0", "commons", "creative commons zero(?: V?1 0)?", "cc0 1 0"),
     ("cddl-1.0", "distribution", "common development and distribution license(?: V?1 0)?", "cddl 1 0"),
