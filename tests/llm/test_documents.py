@@ -213,6 +213,38 @@ def test_official_names_get_their_own_label(docs):
     assert {name: found[i] for i, name in enumerate(names)} == names
 
 
+def test_notices_are_known_by_their_wording(docs):
+    bsd = """Redistribution and use in source and binary forms, with or without
+        # modification, are permitted provided that the following conditions are met:
+        # 1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.
+        # 2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following
+        # disclaimer in the documentation and/or other materials provided with the distribution.
+        """
+    gnu = "This program is free software: you can redistribute it and/or modify it under the terms of the GNU %sGeneral Public License as published by the Free Software Foundation, either version %s of the License"
+    notices = {
+        "Permission is hereby granted, free of charge, to any person obtaining a copy\n// of this software and associated documentation files": "mit",
+        bsd.split(":")[0]: "bsd",
+        bsd + "THIS SOFTWARE IS PROVIDED BY THE AUTHOR": "bsd-2-clause",
+        bsd + "3. Neither the name of the author nor": "bsd-3-clause",
+        bsd + "3. All advertising materials mentioning features or use of this software": "bsd-4-clause",
+        gnu % ("", "2"): "gpl,gpl-2.0",
+        gnu % ("", "3"): "gpl,gpl-3.0",
+        gnu % ("Lesser ", "2.1"): "lgpl-2.1",
+        gnu % ("Affero ", "3"): "agpl-3.0",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted": "isc",
+        "This is free and unencumbered software released into the public domain.": "unlicense",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.": "mpl-2.0",
+    }
+    found = {r["doc_id"]: r["labels"] for r in licenses.license_scan(docs(*notices)).collect()}
+    assert [found[i] for i in range(len(notices))] == list(notices.values())
+
+
+def test_every_rule_has_its_keyword_and_a_word_of_the_gate():
+    for rule in rules():
+        assert rule.keyword in re.findall(r"\w+", rule.pattern)
+        assert re.search(licenses.GATE, rule.pattern.replace("[cs]", "c")), rule.label
+
+
 def test_license_phrases_match_a_plain_scan(docs):
     rng = random.Random(8)
     bits = ["gnu", "general", "public", "license", "apache", "cc", "by", "mit", "MIT", "é", "x1"]

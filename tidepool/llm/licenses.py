@@ -14,8 +14,12 @@ GAP = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 #: Phrases that always count, with their labels.
 PHRASES = {"gnu general public license": "gpl", "apache license": "apache", "cc by": "cc-by", "mit license": "mit"}
+_GATE_WORDS = (
+    "licen[cs]e|lizenz|spdx|commons|cc0|gnu|permission|mulan|agreement|redistribution|royalty|artistic"
+    "|unencumbered|waived|openssl|advertising|evil|beer|fuck"
+)
 #: A text without any of these has no phrase and matches no rule.
-GATE = rf"(?i)licen[cs]e|spdx|commons|cc0|gnu|permission|mulan|cc{GAP}by"
+GATE = rf"(?i){_GATE_WORDS}|cc{GAP}by"
 
 
 def _spaced(pattern: str) -> str:
