@@ -156,12 +156,19 @@ def test_leaks_are_found_with_edits_and_clean_documents_left_alone(spark, docs):
     far = " ".join(w if i % 3 else "other" for i, w in enumerate(items[2].split()))
     given = docs(prose(rng, 50) + " " + items[0] + ". " + prose(rng, 9), changed, far, None, "", prose(rng, 300), "too short")
     found = {(r["doc_id"], r["item_id"]): r["edits"] for r in decontamination.leaks(given, benchmark).collect()}
-    assert set(found) == {(0, 0), (1, 1)} and found[0, 0] == 0
+    assert set(found) == {(0, 0), (1, 1), (6, 8)} and found[0, 0] == found[6, 8] == 0
     kept = decontamination.without_leaks(given, benchmark)
-    assert kept.columns == given.columns and {r["doc_id"] for r in kept.collect()} == {2, 3, 4, 5, 6}
+    assert kept.columns == given.columns and {r["doc_id"] for r in kept.collect()} == {2, 3, 4, 5}
     assert decontamination.leaks(given, benchmark.where("false")).count() == 0
 
 
+def test_short_items_are_found_verbatim_as_whole_words():
+    items = [(1, "what is a cat"), (2, decontamination.plain("天空为什么是蓝色的")), (3, "x")]
+    finder = decontamination.Finder(items, 0.06)
+    found = {t: [h["item_id"] for h in finder.hits(t)] for t in ("What is a cat?", "so what is a cat then", "what is a cats", "what is a bat", "请问天空为什么是蓝色的呢", "x", "xx", "")}
+    assert list(found.values()) == [[1], [1], [], [], [2], [3], [], []]
+
+
 def test_an_item_over_a_block_border_is_found():
     item = prose(random.Random(6), 40)
     finder = decontamination.Finder([(1, decontamination.plain(item))], 0.06)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import pandas as pd
@@ -9,10 +10,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 EDIT_RATE = 0.06
+#: Items with fewer plain characters are found only verbatim, as whole words.
 MIN_LENGTH = 40
 BLOCK_LENGTH = 8_000_000
 TEXT_BYTES = 1 << 22
 _PLAIN = bytes(b if chr(b).isalnum() or b > 127 else 32 for b in range(256))
+#: Characters of scripts that put no space between words.
+_UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
 _HITS = "array<struct<item_id:bigint,edits:int>>"
 
 
@@ -27,6 +31,12 @@ def pieces(item: str, edits: int) -> list[tuple[int, str]]:
     return [(a, item[a:b]) for a, b in zip(cuts, cuts[1:], strict=False)]
 
 
+def whole_words(item: str) -> str:
+    """A plain item with a space at each end where its script separates words."""
+    text = item.encode("latin-1").decode("utf-8", "replace")
+    return " " * (not _UNSPACED.match(text[0])) + item + " " * (not _UNSPACED.match(text[-1]))
+
+
 class Pattern:
     """An item's bit masks for Myers' algorithm."""
 
@@ -60,8 +70,9 @@ class Finder:
     def __init__(self, items: list[tuple[int, str]], edit_rate: float):
         import ahocorasick
 
+        self.budgets = [int(len(text) * edit_rate) if len(text) >= MIN_LENGTH else 0 for _, text in items]
+        items = [(i, text if len(text) >= MIN_LENGTH else whole_words(text)) for i, text in items]
         self.ids, self.patterns = [i for i, _ in items], [Pattern(text) for _, text in items]
-        self.budgets = [int(len(text) * edit_rate) for _, text in items]
         places: dict[str, list[tuple[int, int]]] = {}
         for number, (_, text) in enumerate(items):
             for place, piece in pieces(text, self.budgets[number]):
@@ -77,7 +88,7 @@ class Finder:
         """The items within their budget of some part of the text, with the fewest edits found."""
         best: dict[int, int] = {}
         if len(self.automaton):
-            whole = plain(text)
+            whole = f" {plain(text)} "
             for start in range(0, max(1, len(whole)), TEXT_BYTES):
                 self._search(whole[max(0, start - self.margin) : start + TEXT_BYTES], best)
         return [{"item_id": self.ids[n], "edits": edits} for n, edits in sorted(best.items())]
@@ -96,15 +107,14 @@ class Finder:
                     best[number] = min(edits, best.get(number, edits))
 
 
-def item_blocks(benchmark: DataFrame, min_length: int = MIN_LENGTH) -> Iterator[list[tuple[int, str]]]:
+def item_blocks(benchmark: DataFrame) -> Iterator[list[tuple[int, str]]]:
     """The benchmark's items in blocks of bounded size, so that each can be sent to every task.
 
-    Items with fewer than ``min_length`` plain characters are too short to tell a
-    leak from chance and are left out; equal rows count once.
+    Items without any plain character are left out; equal rows count once.
     """
     block, size = [], 0
     for row in benchmark.select(F.col("item_id").cast("bigint"), "text").distinct().toLocalIterator():
-        if len(text := plain(row["text"])) >= min_length:
+        if text := plain(row["text"]):
             block.append((row["item_id"], text))
             size += len(text)
         if size > BLOCK_LENGTH:
@@ -129,7 +139,9 @@ def leaks(docs: DataFrame, benchmark: DataFrame, edit_rate: float = EDIT_RATE) -
     """``(doc_id, item_id, edits)`` for each benchmark item found in a document.
 
     An item is found where some part of the text is at most ``edit_rate`` times
-    its length in edits away. Case, punctuation and white space don't count. The
+    its length in edits away. Case, punctuation and white space don't count. Items
+    with fewer than ``MIN_LENGTH`` plain characters (UTF-8 bytes) must occur
+    without any edit and as whole words. The
     item is split into one piece more than it may have edits; exact hits of a piece
     point at the places to check by Myers' algorithm. Null and empty texts
     have no hits; repeated rows give repeated hits; other columns are ignored. The
