@@ -386,6 +386,13 @@ def test_packed_sequences_have_no_gap_and_few_bins(docs):
     assert packing.packed_sequences(docs(*texts).where("false")).count() == 0
 
 
+def test_a_last_space_at_a_cut_keeps_its_token(monkeypatch):
+    monkeypatch.setattr(packing, "BLOCK_CHARS", 8)
+    tokens = packing.chunk_tokens(None)
+    for text in ("aaaa aaaa ", "aaaa aaaa", "a b c d e f g h ", "a b c d e f g h i j"):
+        assert np.frombuffer(tokens.of_text(text), np.uint32).tolist() == tokens.encode(text)
+
+
 def test_packing_merges_bins_over_several_rounds(spark):
     rng = random.Random(1)
     sizes = [rng.randrange(1, 101) for _ in range(3000)]

@@ -26,7 +26,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 
 class _Odd(Exception):
-    """White space next to the space a text was cut at."""
+    """White space, or the end of the text, next to the space a text was cut at."""
 
 
 class ChunkTokens(dict):
@@ -58,6 +58,8 @@ class ChunkTokens(dict):
             found, start = [], 0
             while start < len(text):
                 end = text.find(" ", start + BLOCK_CHARS)
+                if end == len(text) - 1:
+                    raise _Odd
                 chunks = text[start : end if end > 0 else None].split(" ")
                 if start == 0:
                     first = chunks.pop(0)
