@@ -13,7 +13,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from tidepool.llm import decontamination, graph, language, licenses, lines, packing, search, sharding, simhash, wordpiece
+from tidepool.llm import decontamination, graph, jobs, language, licenses, lines, packing, search, sharding, simhash, wordpiece
 from tidepool.llm.license_rules import rules
 
 WORDS = "alpha beta gamma delta epsilon zeta eta theta iota kappa lambda mu nu xi omicron pi rho sigma tau".split()
@@ -433,6 +433,13 @@ def test_shards_are_even_gapless_and_can_be_rebalanced(spark, docs, scratch):
     assert sharding.sharded(docs(*texts).where("false")).count() == 0
 
 
+def test_the_job_places_documents_by_the_map_it_keeps(spark, tables_root, scratch, monkeypatch):
+    monkeypatch.setattr(jobs, "work_path", lambda spark, name: f"{scratch}/{name}")
+    rows = jobs.document_shards(spark, tables_root).select("virtual_slot", "shard").distinct().collect()
+    kept = sharding.load_map(spark, f"{scratch}/shard-map")
+    assert rows and all(kept[r["virtual_slot"]] == r["shard"] for r in rows)
+
+
 # Languages
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.llm import chat, decontamination, language, licenses, lines, packing, search, sharding, simhash, wordpiece
+from tidepool.session import work_path
 from tidepool.sources.tables import read_table
 
 
@@ -74,8 +75,8 @@ def packed_documents(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, tables: str) -> DataFrame:
-    """A place in one of 40 shards of near equal size for every document."""
-    placed = sharding.sharded(read_table(spark, tables, "documents"), shards=40)
+    """A place in one of 40 shards of near equal size for every document; the map of slots to shards is kept in the work folder."""
+    placed = sharding.sharded(read_table(spark, tables, "documents"), shards=40, map_path=work_path(spark, "shard-map"))
     return placed.select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"), "virtual_slot"
     )

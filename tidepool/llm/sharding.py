@@ -107,7 +107,7 @@ def sharded(docs: DataFrame, shards: int = 40, slots: int = SLOTS, map_path: str
 
     Records are hashed to ``slots`` fixed slots, and whole slots go to shards by
     the bytes they hold. With ``map_path`` the map is kept there as version 0, for
-    later edits by :func:`rebalanced_map`. A null text has no bytes beyond the
+    later edits by :func:`rebalanced_map`, and rows are placed by what was kept. A null text has no bytes beyond the
     fixed share of a row; repeated rows keep a place each, though they go to one
     slot; an empty table gives no rows; other columns are ignored.
     """
@@ -115,4 +115,5 @@ def sharded(docs: DataFrame, shards: int = 40, slots: int = SLOTS, map_path: str
     shard_of = balanced_map(slot_bytes(rows), shards, slots)
     if map_path:
         save_map(docs.sparkSession, shard_of, map_path, 0)
+        shard_of = load_map(docs.sparkSession, map_path, 0)
     return placed(rows, shard_of)
