@@ -162,6 +162,25 @@ def test_leaks_are_found_with_edits_and_clean_documents_left_alone(spark, docs):
     assert decontamination.leaks(given, benchmark.where("false")).count() == 0
 
 
+def test_a_replaced_word_does_not_hide_a_leak(spark, docs):
+    item = "a train leaves the station at noon and travels north at sixty miles an hour until dusk"
+    benchmark = spark.createDataFrame([(1, item)], "item_id bigint, text string")
+    given = docs(f"so {item.replace('station', 'village')} then", "a train leaves at noon and a bus travels north until dusk")
+    assert [(r["doc_id"], r["item_id"]) for r in decontamination.leaks(given, benchmark).collect()] == [(0, 1)]
+
+
+def test_grouped_pieces_lose_no_item_within_its_budget():
+    rng = random.Random(6)
+    for _ in range(300):
+        item = "".join(rng.choice("abcdefgh") for _ in range(rng.randrange(40, 130)))
+        text = list(item)
+        for _ in range(rng.randrange(len(item) // 8)):
+            text[rng.randrange(len(text))] = rng.choice(["", "a", "bc"])
+        edits = plain_distance(item, f" {''.join(text)} ")
+        found = decontamination.Finder([(1, item)], 0.1).hits("".join(text))
+        assert [h["edits"] for h in found] == [edits] * (edits <= int(len(item) * 0.1))
+
+
 def test_short_items_are_found_verbatim_as_whole_words():
     items = [(1, "what is a cat"), (2, decontamination.plain("天空为什么是蓝色的")), (3, "x")]
     finder = decontamination.Finder(items, 0.06)

@@ -9,7 +9,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-EDIT_RATE = 0.06
+#: Enough for one replaced word in nearly every item.
+EDIT_RATE = 0.1
 #: Items with fewer plain characters are found only verbatim, as whole words.
 MIN_LENGTH = 40
 BLOCK_LENGTH = 8_000_000
@@ -73,10 +74,15 @@ class Finder:
         self.budgets = [int(len(text) * edit_rate) if len(text) >= MIN_LENGTH else 0 for _, text in items]
         items = [(i, text if len(text) >= MIN_LENGTH else whole_words(text)) for i, text in items]
         self.ids, self.patterns = [i for i, _ in items], [Pattern(text) for _, text in items]
-        places: dict[str, list[tuple[int, int]]] = {}
+        self.texts = [text for _, text in items]
+        places: dict[str, list[tuple[int, int, int, int, int]]] = {}
         for number, (_, text) in enumerate(items):
-            for place, piece in pieces(text, self.budgets[number]):
-                places.setdefault(piece, []).append((number, place))
+            parts = pieces(text, self.budgets[number])
+            cuts, last = [*(place for place, _ in parts), len(text)], max(0, len(parts) - 2 - len(parts) % 2)
+            for k, (place, piece) in enumerate(parts):
+                first = min(k - k % 2, last)
+                stop = len(parts) if first == last else first + 2
+                places.setdefault(piece, []).append((number, place, cuts[first], cuts[stop], stop - first - 1))
         self.automaton = ahocorasick.Automaton()
         for piece, of in places.items():
             self.automaton.add_word(piece, (len(piece), of))
@@ -94,13 +100,20 @@ class Finder:
         return [{"item_id": self.ids[n], "edits": edits} for n, edits in sorted(best.items())]
 
     def _search(self, text: str, best: dict[int, int]) -> None:
+        """Check the places that a piece points at, first for the piece with its neighbour.
+
+        Pieces are grouped by two, or three at the end. Within an item's budget, some
+        group has fewer edits than pieces, and so a whole piece; other hits are chance.
+        """
         checked: dict[int, int] = {}
         for end, (size, of) in self.automaton.iter(text):
-            for number, place in of:
+            for number, place, a, b, few in of:
                 pattern, budget = self.patterns[number], self.budgets[number]
                 start = end + 1 - size - place
                 if best.get(number) == 0 or checked.get(number) == start:
                     continue
+                if few and Pattern(self.texts[number][a:b]).distance(text[max(0, start + a - few) : start + b + few]) > few:
+                    continue
                 checked[number] = start
                 edits = pattern.distance(text[max(0, start - budget) : start + pattern.size + budget])
                 if edits <= budget:
