@@ -8,7 +8,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidepool.llm import chat, decontamination, language, licenses, lines, packing, search, sharding, simhash, wordpiece
+from tidepool.llm import (
+    chat, decontamination, divergence, language, lattice, licenses, lines, packing, search, sharding, simhash, spelling, wordpiece,
+)
+from tidepool.llm.storage import stored
 from tidepool.session import work_path
 from tidepool.sources.tables import read_table
 
@@ -87,3 +90,18 @@ def document_languages(spark: SparkSession, tables: str) -> DataFrame:
     docs = read_table(spark, tables, "documents")
     found = language.identified(docs, language.fit(docs.where(~_held_out())))
     return found.select("doc.doc_id", "lang_pred", "score").select("doc_id", _held_out().alias("held_out"), "lang_pred", "score")
+
+
+def divergent_sources(spark: SparkSession, tables: str) -> DataFrame:
+    """How far the words of each source of documents depart from its language's and from other sources'."""
+    return divergence.source_divergence(read_table(spark, tables, "documents"))
+
+
+def near_duplicate_vectors(spark: SparkSession, tables: str) -> DataFrame:
+    """Embeddings grouped by links of a cosine of at least 0.95."""
+    return lattice.near_duplicates(read_table(spark, tables, "embeddings"), threshold=0.95)
+
+
+def word_forms(docs: DataFrame) -> DataFrame:
+    """The words of ``docs``, each with a similar word that is at least five times as common."""
+    return spelling.spelling_variants(stored(spelling.word_counts(docs), "word-counts"))
