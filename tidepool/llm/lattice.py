@@ -132,15 +132,14 @@ def balls(rows: DataFrame, threshold: float, scale: float) -> tuple[DataFrame, D
     left = rows.withColumn("cells", _first_cells(BALL_ROUNDS, scale)("embedding"))
     for number in range(BALL_ROUNDS):
         cell = [F.get("cells", F.lit(number)).alias("cell"), F.size("embedding").alias("size")]
+        crowded = left.select(*cell).groupBy("cell", "size").count().where("count > 1").drop("count")
+        met = stored(left.select("*", *cell).join(crowded, ["cell", "size"], "left_semi"), "crowded-vectors")
         largest = F.array_max(F.transform("embedding", F.abs)).cast("double")
         squares = F.aggregate("embedding", F.lit(0.0), lambda total, x: total + (x / largest) * (x / largest))
-        weighed = left.select("row", *cell, array_to_vector("embedding").alias("v"), (1 / (largest * F.sqrt(squares))).alias("w"))
-        crowded = left.select(*cell).groupBy("cell", "size").count().where("count > 1").drop("count")
-        centre = weighed.join(crowded, ["cell", "size"], "left_semi").groupBy("cell", "size").agg(
-            (F.min("row") * (BALL_ROUNDS + 1) + number).alias("ball"), Summarizer.mean(F.col("v"), F.col("w")).alias("mean")
-        )
+        mean = Summarizer.mean(array_to_vector("embedding"), 1 / (largest * F.sqrt(squares)))
+        centre = met.groupBy("cell", "size").agg((F.min("row") * (BALL_ROUNDS + 1) + number).alias("ball"), mean.alias("mean"))
         centre = stored(centre.select("cell", "size", "ball", vector_to_array("mean").cast(rows.schema["embedding"].dataType).alias("centre")), "centres")
-        tried = left.select("*", *cell).join(centre, ["cell", "size"]).withColumn("spread", _angle("embedding", "centre"))
+        tried = met.join(centre, ["cell", "size"]).withColumn("spread", _angle("embedding", "centre"))
         tried = stored(tried.select("row", "embedding", "cells", "ball", "spread"), "cell-members")
         near = F.col("spread") <= math.acos(threshold) / 2 - MARGIN
         inside.append(tried.where(near).select("row", "ball", "spread"))
