@@ -373,7 +373,6 @@ def test_token_ids_equal_those_of_the_tokenizer(spark, tables_root):
 
     folder = os.environ["TOKENIZER_DIR"]
     plain = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
-    plain.encode_special_tokens = True
     texts = [r["text"] for r in spark.read.parquet(f"{tables_root}/documents.parquet").select("text").limit(120).collect()]
     texts += ["", " ", "  a", "a  b", "a \n b", " lead", "trail ", "a b", "it's  <|endoftext|> x  y", "\n", "x" * 5000]
     fast = packing.chunk_tokens(folder)

@@ -19,6 +19,8 @@ from tidepool.llm.storage import held, stored
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 END_OF_DOCUMENT = 0
+#: The vocabulary's special token and its id; it counts as one wherever a text holds it.
+SPECIAL_TOKEN, SPECIAL_ID = "<|endoftext|>", 50256
 BLOCK_CHARS = 1 << 20
 KEPT_CHUNKS = 300_000
 #: How the byte-level vocabulary splits a text before merging.
@@ -54,6 +56,10 @@ class ChunkTokens(dict):
 
     def of_text(self, text: str) -> bytes:
         """Little-endian 32-bit ids of a whole text."""
+        return array("I", [SPECIAL_ID]).tobytes().join(map(self._of_part, text.split(SPECIAL_TOKEN)))
+
+    def _of_part(self, text: str) -> bytes:
+        """The ids of a text without special tokens."""
         try:
             found, start = [], 0
             while start < len(text):
