@@ -44,11 +44,11 @@ def test_message_log_jobs(spark, tables):
     assert {tuple(r) for r in feed.feed_lang_tag_counts(spark, root).collect()} == {("pl", "a", 1), ("pl", "a ", 1), (None, "a", 1)}
 
 
-ODD_TEXTS = ['{"id":1}{"id":2}', '{"id":1} junk', '{"id":1}]', '{"id":1},{"id":2}', '{"id":1', "[1]", "ping"]
+ODD_TEXTS = ['{"id":1},2]', "{'id':1}", '{"id":1,\'lang\':"pl"}', '{"id":1}{"id":2}', '{"id":1} junk', '{"id":1}]', '{"id":1},{"id":2}', '{"id":1', "[1]", "ping"]
 
 
 def test_text_after_an_object_is_malformed(spark, scratch):
-    good = ['{"id":1}', ' {"id": 2, "text": "}{"} ', '{"id":"x"}']
+    good = ['{"id":1}', ' {"id": 2, "text": "}{ it\'s \\"\'\\""} ', '{"id":"x"}']
     found = spark.createDataFrame([(t,) for t in ODD_TEXTS + good], "t string").select(parse_json(F.col("t"), MESSAGE_SCHEMA).alias("m")).collect()
     assert [r.m is None for r in found] == [True] * len(ODD_TEXTS) + [False] * 3
     spark.createDataFrame([(t,) for t in ODD_TEXTS + good[:2]], "t string").write.text(f"{scratch}/lines")
@@ -85,7 +85,7 @@ def test_film_rating_deltas_skip_incomplete_rows(spark, tables):
     whole = ("f1", 6.0, 10, 6.5, 7.0, *[1] * 10, 6.0, 5.0, 8.0, 5.0)
     root = tables(film_ratings=([whole, ("f2", *whole[1:-1], None)], schema))
     row, = films.film_rating_deltas(spark, root).collect()
-    assert {row[c] for c in row.asDict() if "delta" in c or "minus" in c or "gap" in c} in ({1.0, 0.5}, set()) and row.film_id == "f1"
+    assert (row.film_id, row.median_diff, row.mean_diff) == ("f1", 1.0, 0.5)
 
 
 def test_null_repair_keeps_other_nulls_and_empty_text(spark, scratch):

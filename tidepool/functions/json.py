@@ -82,8 +82,14 @@ def parse_json(text: Column, schema: T.StructType, keep_corrupt: bool = False) -
 def is_json_object(text: Column) -> Column:
     """True when ``text`` is one complete JSON object and nothing else, else false (never null).
 
-    Spark's parser stops after the first object. Put into an array before
-    another element, the text must make an array of exactly two.
+    Spark's parser stops after the first object. Put into an array, the text
+    must be its only element, and the first of two with another one behind it.
+    Quotation marks are double; Spark alone would take single ones too.
     """
-    elements = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]")))
-    return F.coalesce(text.rlike(r"^\s*\{") & (elements == 2), F.lit(False))
+
+    def elements(end: str) -> Column:
+        return F.json_array_length(F.concat(F.lit("["), text, F.lit(end)))
+
+    outside = F.regexp_replace(text, r'"(?:[^"\\]++|\\.)*+"', "")
+    quoted = text.contains("'") & outside.contains("'")
+    return F.coalesce(text.rlike(r"^\s*\{") & (elements("]") == 1) & (elements(",0]") == 2) & ~quoted, F.lit(False))
