@@ -8,6 +8,8 @@ UTC (see :func:`tidepool.session.use_utc`).
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -88,7 +90,7 @@ def to_utc(wall: Column, zone: str) -> Column:
     return F.when(shown == wall, first).otherwise(shifted)
 
 
-def run_stamp(as_of: str | None = None) -> dict[str, Column]:
+def run_stamp(as_of: str | datetime | None = None) -> dict[str, Column]:
     """The run's date, timestamp and epoch seconds; fixed when ``as_of`` is given."""
     now = F.current_timestamp() if as_of is None else F.lit(as_of).cast("timestamp")
     return {
@@ -98,7 +100,7 @@ def run_stamp(as_of: str | None = None) -> dict[str, Column]:
     }
 
 
-def elapsed_seconds(start: Column, as_of: str | None = None) -> Column:
+def elapsed_seconds(start: Column, as_of: str | datetime | None = None) -> Column:
     """Seconds from ``start`` to the run time (or ``as_of``)."""
     now = F.current_timestamp() if as_of is None else F.lit(as_of).cast("timestamp")
     return F.unix_seconds(now) - F.unix_seconds(start.cast("timestamp"))

@@ -3,17 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidepool.functions.dates import age_years, parse_date
+from tidepool.functions.dates import age_years, elapsed_seconds, parse_date, run_stamp
 from tidepool.functions.numeric import unit_convert
 from tidepool.functions.text import first_token, lowercase, prettify_name
 from tidepool.operators.columns import col, prettify_columns, require_columns
 from tidepool.operators.nulls import fill_numeric, null_count_column, null_counts, null_row_histogram
 from tidepool.operators.ranking import sort_rows
 from tidepool.operators.stats import column_summary, describe_column, group_mean, most_frequent
+from tidepool.session import use_utc
 from tidepool.sources.files import load_checked_csv
 from tidepool.sources.tables import read_table
 
@@ -223,3 +225,21 @@ def people_column_summary(
 ) -> DataFrame:
     """Summary statistics of chosen people columns, text and numeric side by side."""
     return column_summary(read_table(spark, tables_root, "people"), columns)
+
+
+def people_run_stamp(spark: SparkSession, tables_root: str, start: datetime | None = None, now: datetime | None = None) -> DataFrame:
+    """Every person with the start of this run and the seconds it has been running, to tell loads apart.
+
+    The run starts with the Spark application unless ``start`` is given. Times
+    given here carry their time zone.
+    """
+    use_utc(spark)
+    start = start or datetime.fromtimestamp(spark.sparkContext.startTime / 1000, UTC)
+    stamp = run_stamp(start)
+    return read_table(spark, tables_root, "people").select(
+        "person_id",
+        stamp["run_ts"].alias("run_time"),
+        stamp["run_date"].alias("run_date"),
+        stamp["run_epoch"].alias("run_epoch"),
+        elapsed_seconds(stamp["run_ts"], now or datetime.now(UTC)).alias("elapsed_seconds"),
+    )
