@@ -27,3 +27,10 @@ SELECT 1 AS step, 'view' AS event_type, count(DISTINCT user_id) AS users FROM a
 UNION ALL SELECT 2, 'click', count(DISTINCT user_id) FROM b
 UNION ALL SELECT 3, 'purchase', count(DISTINCT user_id) FROM c
 """
+
+SESSIONS_SQL = """
+WITH e AS (SELECT DISTINCT user_id, event_id, CAST(ts AS TIMESTAMP) AS ts FROM events WHERE user_id IS NOT NULL AND ts IS NOT NULL),
+s AS (SELECT *, coalesce(ts - lag(ts) OVER w >= INTERVAL 30 MINUTE, true) AS starts FROM e WINDOW w AS (PARTITION BY user_id ORDER BY ts)),
+n AS (SELECT *, sum(starts::INT) OVER (PARTITION BY user_id ORDER BY ts RANGE UNBOUNDED PRECEDING) AS session FROM s)
+SELECT user_id, min(ts) AS session_start, max(ts) AS session_end, count(DISTINCT event_id) AS events FROM n GROUP BY user_id, session
+"""
