@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidepool.functions.json import CORRUPT_COLUMN, is_json_object, parse_json
+from tidepool.operators.nearest import nearest_places
 from tidepool.operators.nested import explode_records, flatten_structs
 from tidepool.sources.files import read_whole_files, readable_documents
+from tidepool.sources.tables import read_table
 
 # Declared layout of one document.
 GEO_SCHEMA = T.StructType(
@@ -115,3 +117,18 @@ def feature_counts(features: DataFrame) -> DataFrame:
 def geo_feature_counts(spark: SparkSession, docs_path: str) -> DataFrame:
     """Feature count and known population per feature category."""
     return feature_counts(geo_features_explode(spark, docs_path))
+
+
+def geo_nearest_features(spark: SparkSession, tables_root: str, k: int = 3) -> DataFrame:
+    """The nearest other places to every place in the geo documents, across all documents.
+
+    Features without coordinates, or with ones that aren't pairs of longitude and latitude, are no places.
+    """
+    docs = read_table(spark, tables_root, "geo_docs").select("file_name", parse_json(F.col("body"), GEO_SCHEMA).alias("doc"))
+    features = docs.select("file_name", F.posexplode("doc.features").alias("position", "feature"))
+    numbers = features.select(F.struct("file_name", (F.col("position") + 1).alias("position")).alias("place"), F.col("feature.geometry.coordinates").alias("c"))
+    points = F.transform(F.sequence(F.lit(0), F.size("c") - 2, F.lit(2)), lambda i: F.struct(F.get("c", i).alias("lon"), F.get("c", i + 1).alias("lat")))
+    numbers = numbers.where((F.size("c") >= 2) & (F.size("c") % 2 == 0)).withColumn("points", points)
+    on_globe = F.forall("points", lambda p: F.coalesce((F.abs(p["lon"]) <= 180) & (F.abs(p["lat"]) <= 90), F.lit(False)))
+    found = nearest_places(numbers.where(on_globe), k)
+    return found.select("place.file_name", "place.position", "rank", F.col("near.file_name").alias("near_file"), F.col("near.position").alias("near_position"), "distance_km")
