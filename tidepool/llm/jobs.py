@@ -34,7 +34,7 @@ def benchmark_leaks(spark: SparkSession, tables: str) -> DataFrame:
 
 def near_duplicate_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Documents grouped by SimHash fingerprints of three-word shingles at most two bits apart."""
-    return simhash.near_duplicates(read_table(spark, tables, "documents"), shingle_words=3, max_distance=2)
+    return simhash.near_duplicates(read_table(spark, tables, "documents"), shingle_words=3, max_distance=2).drop("text_key")
 
 
 def license_statements(spark: SparkSession, tables: str) -> DataFrame:

@@ -177,13 +177,15 @@ def fit(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE, tokenizer_
     """Languages, pieces and piece probabilities learnt from ``labelled (doc_id, text, lang)``.
 
     The fit uses a sample of ``per_language`` rows for each language, and of
-    their words the ``SAMPLE_WORDS`` most frequent. One task fits one language.
+    their words the ``SAMPLE_WORDS`` most frequent. Runs of more than 23 letters, as in scripts
+    without spaces, are cut into parts of that length. One task fits one language.
     Without labelled rows there are no languages.
     """
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
     pieces = [p for p in usable_pieces(os.path.join(folder, VOCABULARY_FILE)) if p == p.lower() and _WORD.fullmatch(p.removeprefix(WORD_START) or "a")]
-    words = training_sample(labelled, per_language).select("lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)"))).alias("word"))
-    counts = words.where(f"length(word) < {BATCHED_CHARS}").groupBy("lang", "word").count()
+    parts = rf"(\p{{L}}{{1,{BATCHED_CHARS - 1}}})"
+    words = training_sample(labelled, per_language).select("lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(parts))).alias("word"))
+    counts = words.groupBy("lang", "word").count()
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
     counts = counts.withColumn("rank", rank).where(F.col("rank") <= SAMPLE_WORDS)
 

@@ -91,14 +91,17 @@ def repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     A match reaches as far to both sides as any earlier text goes on alike, since
     each part of it is a window of its own. Each repeat is joined with one first
     occurrence, so the work grows with the number of lines, not with the square of
-    a line's frequency.
+    a line's frequency. Both sides of a join are stored first, so that Spark can split a
+    very frequent line or passage over several tasks.
     """
     prints = stored(fingerprints(docs, min_words), "line-fingerprints")
     repeated = prints.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
+    repeated = stored(repeated, "repeated-anchors")
     shared = prints.join(repeated, "anchor", "left_semi").select("doc_id", "text_key", F.inline("windows"))
     shared = stored(shared, "line-windows")
     place = F.struct("doc_id", "text_key", "start")
     first = shared.groupBy("hash").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1")
+    first = stored(first.select("hash", "first"), "first-windows")
     later = shared.join(first, "hash").where(~place.eqNullSafe(F.col("first")))
     return later.groupBy("doc_id", "text_key").agg(F.collect_list(F.struct("start", "end")).alias("runs"))
 

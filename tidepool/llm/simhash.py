@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidepool.llm.graph import components
-from tidepool.llm.storage import stored
+from tidepool.llm.storage import stored, text_key
 
 BITS = 64
 SEGMENT_BITS = 16
@@ -56,15 +56,15 @@ def _count(set_in: np.ndarray, hashes: list[int]) -> None:
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
-    """``(doc_id, print)`` for every row; ``print`` holds the 64 bits as a signed bigint."""
+    """``(doc_id, text_key, print)`` for every row; ``print`` holds the 64 bits as a signed bigint."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [fingerprint(x.as_py(), shingle_words) for x in batch["text"]]
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(np.array(found, np.uint64).view(np.int64))], ["doc_id", "print"])
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["text_key"], pa.array(np.array(found, np.uint64).view(np.int64))], ["doc_id", "text_key", "print"])
 
-    rows = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("binary").alias("text"))
-    return rows.mapInArrow(run, "doc_id bigint, print bigint")
+    rows = docs.select(F.col("doc_id").cast("bigint"), text_key().alias("text_key"), F.col("text").cast("binary").alias("text"))
+    return rows.mapInArrow(run, "doc_id bigint, text_key bigint, print bigint")
 
 
 def links(prints: DataFrame, max_distance: int = 2) -> DataFrame:
@@ -101,13 +101,14 @@ def links(prints: DataFrame, max_distance: int = 2) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
-    """``(doc_id, fingerprint, component_id)`` for every row of ``docs (doc_id, text)``.
+    """``(doc_id, fingerprint, component_id, text_key)`` for every row of ``docs (doc_id, text)``.
 
     Documents whose fingerprints differ in at most ``max_distance`` bits are
     linked, and ``component_id`` is the smallest doc_id that links lead to.
     Texts that are null or hold no word all have fingerprint zero and are linked
     like any other. A null doc_id is never a component's id unless the component
-    has no other. Other columns are ignored; an empty table gives no rows.
+    has no other. ``text_key`` (:func:`tidepool.llm.storage.text_key`) tells apart rows that share a
+    doc_id. Very long texts are read in parts. Other columns are ignored; an empty table gives no rows.
     """
     rows = stored(fingerprints(docs, shingle_words), "fingerprints")
     prints = rows.groupBy("print").agg(F.min("doc_id").alias("first"))
@@ -116,5 +117,5 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int =
     grouped = stored(grouped.select("print", "first", F.coalesce("root", "print").alias("root")), "print-roots")
     ids = grouped.groupBy("root").agg(F.min("first").alias("component_id"))
     return rows.join(grouped.join(ids, "root").select("print", "component_id"), "print").select(
-        "doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id"
+        "doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id", "text_key"
     )
