@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.llm import decontamination, language, lines, packing, simhash
-from tidepool.llm.storage import stored
+from tidepool.llm.storage import stored, text_key
 from tidepool.sources.tables import read_table
 
 SURE = 0.5
@@ -23,7 +23,10 @@ def _like(docs: DataFrame, text: str) -> list:
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep documents whose language is told with a score of at least one half; those without letters go."""
+    """Keep documents whose language is told with a score of at least one half; those without letters go.
+
+    Without any labelled document no language is known, and none stays.
+    """
     found = language.identified(docs, language.fit(docs)).where((F.col("lang_pred") != language.UNKNOWN) & (F.col("score") >= SURE))
     return found.select("doc.*")
 
@@ -35,10 +38,15 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest doc_id of every group of near duplicates."""
+    """Keep the document with the smallest doc_id of every group of near duplicates.
+
+    Rows that share that doc_id all stay; of other rows that share a doc_id, only those
+    whose own text is a near duplicate go.
+    """
     groups = simhash.near_duplicates(docs, shingle_words=3, max_distance=2)
-    copies = groups.where("doc_id <> component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    copies = groups.where(~F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("of_id"), F.col("text_key").alias("of_key"))
+    same = docs["doc_id"].eqNullSafe(F.col("of_id")) & (text_key() == F.col("of_key"))
+    return docs.join(copies, same, "left_anti").select(*docs.columns)
 
 
 def without_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
