@@ -45,6 +45,7 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     """
     groups = simhash.near_duplicates(docs, shingle_words=3, max_distance=2)
     copies = groups.where(~F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("of_id"), F.col("text_key").alias("of_key"))
+    copies = stored(copies, "copies")  # its size is then known, and while it is small the texts aren't shuffled
     same = docs["doc_id"].eqNullSafe(F.col("of_id")) & (text_key() == F.col("of_key"))
     return docs.join(copies, same, "left_anti").select(*docs.columns)
 
