@@ -138,7 +138,6 @@ def deduplicated(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
         return pd.DataFrame([without_runs(t, r) for t, r in zip(text, runs, strict=True)], columns=["text", "removed_lines"])
 
     runs = repeated_runs(docs, min_words).select(F.col("doc_id").alias("of_id"), F.col("text_key").alias("of_key"), "runs")
-    runs = stored(runs, "repeated-runs")  # its size is then known, and while it is small the texts aren't shuffled
     rows = docs.select(F.struct("*").alias("doc"), F.col("doc_id").cast("bigint").alias("id"), text_key().alias("key"))
     rows = rows.join(runs, F.col("id").eqNullSafe(F.col("of_id")) & (F.col("key") == F.col("of_key")), "left")
     return rows.select("doc", cut("doc.text", "runs").alias("cut")).select("doc", "cut.*")
