@@ -11,7 +11,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidepool.llm.storage import held, stored, text_key
+from tidepool.llm.storage import give_back_memory, stored, text_key
 
 MIN_WORDS = 50
 ROWS_AT_ONCE = 1000
@@ -64,7 +64,7 @@ def fingerprints(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
             [("doc_id", pa.int64()), ("text_key", pa.int64()), ("anchor", pa.int64())]
             + [("windows", pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("hash", pa.int64())])))]
         )
-        held.cache_clear()
+        give_back_memory()
         for batch in (b.slice(k, ROWS_AT_ONCE) for b in batches for k in range(0, len(b), ROWS_AT_ONCE)):
             rows: list[dict] = []
             for doc_id, key, text in zip(*(batch[c].to_pylist() for c in ("doc_id", "text_key", "text")), strict=True):
@@ -75,6 +75,7 @@ def fingerprints(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
                         at = place
                     rows[-1]["windows"].append({"start": start, "end": end, "hash": digest})
             yield pa.RecordBatch.from_pylist(rows, schema)
+        give_back_memory()
 
     rows = docs.select(F.col("doc_id").cast("bigint"), text_key().alias("text_key"), "text")
     return rows.mapInArrow(run, f"doc_id bigint, text_key bigint, anchor bigint, windows array<{_WINDOWS}>")

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidepool.llm.graph import components
-from tidepool.llm.storage import stored, text_key
+from tidepool.llm.storage import give_back_memory, stored, text_key
 
 BITS = 64
 SEGMENT_BITS = 16
@@ -59,9 +59,11 @@ def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
     """``(doc_id, text_key, print)`` for every row; ``print`` holds the 64 bits as a signed bigint."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        give_back_memory()
         for batch in batches:
             found = [fingerprint(x.as_py(), shingle_words) for x in batch["text"]]
             yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["text_key"], pa.array(np.array(found, np.uint64).view(np.int64))], ["doc_id", "text_key", "print"])
+        give_back_memory()
 
     rows = docs.select(F.col("doc_id").cast("bigint"), text_key().alias("text_key"), F.col("text").cast("binary").alias("text"))
     return rows.mapInArrow(run, "doc_id bigint, text_key bigint, print bigint")

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import ctypes
 import functools
+import gc
 from collections.abc import Callable
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +24,19 @@ def held(build: Callable, argument: object) -> object:
     return build(argument)
 
 
+def give_back_memory() -> None:
+    """Return what earlier work left in this Python process to the machine.
+
+    Spark keeps idle Python processes beside its executors, where their memory
+    would count against the next stage's.
+    """
+    held.cache_clear()
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+        trim(0)
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` below the session's shared folder and read it back.
 
