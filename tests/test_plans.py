@@ -9,7 +9,7 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from tidepool.plans import catalog, credits, feed, films, people, products, retail, sales
+from tidepool.plans import catalog, credits, events, feed, films, people, products, retail, retail_history, sales
 
 CASES = [
     (feed.feed_top_tags, feed.TOP_TAGS_SQL),
@@ -67,6 +67,13 @@ CASES = [
     (credits.credits_person_scores, credits.PERSON_SCORES_SQL),
     (retail.retail_customer_rfm, retail.CUSTOMER_RFM_SQL),
     (sales.sales_category_revenue, sales.CATEGORY_REVENUE_SQL),
+    (retail_history.retail_returns_matched, retail_history.RETURNS_MATCHED_SQL),
+    (retail_history.retail_price_changes, retail_history.PRICE_CHANGES_SQL),
+    (retail_history.retail_cohort_retention, retail_history.COHORT_RETENTION_SQL),
+    (events.events_funnel, events.EVENTS_FUNNEL_SQL),
+    (films.films_similar_titles, films.SIMILAR_TITLES_SQL),
+    (feed.feed_field_profile, feed.FIELD_PROFILE_SQL),
+    (feed.feed_shared_authors, feed.SHARED_AUTHORS_SQL),
 ]
 
 
