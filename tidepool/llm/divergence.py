@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 import itertools
 import pickle
 from bisect import bisect_left
@@ -39,7 +40,7 @@ def kept_terms(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFrame
         texts = ((lang, set().union(*words(text, TERM_BYTES))) for b in batches for lang, text in zip(b["lang"].to_pylist(), b["text"].to_pylist(), strict=True))
         for counts in tallied(texts):
             for lang, counter in counts.items():
-                columns = [pa.array([lang] * len(counter), pa.string()), pa.array(counter.keys(), pa.binary()), pa.array(counter.values(), pa.int64())]
+                columns = [pa.repeat(pa.scalar(lang, pa.string()), len(counter)), pa.array(counter.keys(), pa.binary()), pa.array(counter.values(), pa.int64())]
                 yield pa.RecordBatch.from_arrays(columns, ["lang", "term", "n"])
 
     found = _texts(docs).select("lang", "text").mapInArrow(run, "lang string, term binary, n bigint")
@@ -97,7 +98,7 @@ def _counting(sent: Broadcast):
                     places = machine.ordinals(met[a:b])
                     times = np.fromiter((counter[w] for w in met[a:b]), np.int64, b - a)
                     known = places >= 0
-                    group = [pa.array([name] * int(known.sum()), pa.string()) for name in (lang, source)]
+                    group = [pa.repeat(pa.scalar(name, pa.string()), int(known.sum())) for name in (lang, source)]
                     yield pa.RecordBatch.from_arrays([*group, pa.array(places[known] + base), pa.array(times[known])], ["lang", "source", "ordinal", "n"])
 
     return run
@@ -108,12 +109,16 @@ def term_counts(docs: DataFrame, blocks: DataFrame) -> DataFrame:
 
     The texts are read once for all transducers that fit into ``SENT_BYTES``, some ten million terms.
     """
-    found = docs.sparkSession.createDataFrame([], "lang string, source string, ordinal bigint, n bigint")
+    keys = ["lang", "source", "ordinal"]
+    found = []
     for machines in _sendable(blocks):
         sent = docs.sparkSession.sparkContext.broadcast(machines)
-        found = found.union(stored(_texts(docs).mapInArrow(_counting(sent), found.schema), "term-counts"))
+        counts = _texts(docs).mapInArrow(_counting(sent), "lang string, source string, ordinal bigint, n bigint")
+        found.append(stored(counts.groupBy(*keys).agg(F.sum("n").alias("n")), "term-counts"))
         sent.destroy()
-    return found.groupBy("lang", "source", "ordinal").agg(F.sum("n").alias("n"))
+    # Every term has its place in one transducer, so no sum is spread over several readings.
+    none = docs.sparkSession.createDataFrame([], "lang string, source string, ordinal bigint, n bigint")
+    return functools.reduce(DataFrame.union, found, none)
 
 
 def _share(n: Column, total: Column, kept: Column) -> Column:
@@ -186,7 +191,7 @@ def source_divergence(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, top_t
     ignored; an empty table gives no rows.
     """
     blocks = vocabulary(kept_terms(docs, min_documents))
-    counts = stored(term_counts(docs, blocks), "source-terms")
+    counts = term_counts(docs, blocks)
     kept = blocks.groupBy("lang").agg(F.sum("size").alias("kept"))
     totals = counts.groupBy("lang", "source").agg(F.sum("n").alias("total"))
     groups = _texts(docs).select("lang", "source").distinct().join(kept, "lang", "left").join(totals, ["lang", "source"], "left").na.fill(0, ["kept", "total"])
