@@ -322,11 +322,12 @@ def test_search_is_exact_over_several_shards(spark, docs, monkeypatch):
     rows = docs(*texts).select(F.col("doc_id").alias("id"), "text")
     found = {}
     for r in search.search(rows, rows.where("id % 20 = 0 or id > 299"), k=5).orderBy("query_id", "rank").collect():
-        found.setdefault(r["query_id"], []).append(r["score"])
+        found.setdefault(r["query_id"], []).append((r["id"], r["score"]))
     expected = plain_search(texts, [*range(0, 300, 20), 300, 301, 302], 5)
     assert set(found) == {q for q, hits in expected.items() if hits}
-    for q, scores in found.items():
-        assert np.allclose(scores, [-s for s, _ in expected[q]], atol=1e-3)
+    for q, hits in found.items():
+        assert [i for i, _ in hits] == [i for _, i in expected[q]]
+        assert np.allclose([s for _, s in hits], [-s for s, _ in expected[q]], atol=1e-8)
     assert search.search(rows.where("false"), rows).count() == 0
     asked = rows.where("id = 20")
     assert search.search(rows, asked.union(asked), k=3).count() == 3

@@ -24,9 +24,16 @@ QUERY_TERMS, QUERY_ROWS = 4 << 20, 1 << 16
 BLOCK_ROWS = 128
 #: Terms in more than this share of a shard's rows are scored last, and only where they can still matter.
 FREQUENT = 0.2
+#: Those in more than this share are scored for many queries at once, if so many scores hold them and the most frequent.
+COMMON, DENSE_SCORES = 0.02, 1 << 23
+#: So many queries, or queries with so many postings of rare terms, are answered at once.
+QUERIES_AT_ONCE, POSTINGS_AT_ONCE = 128, 1 << 20
+#: One row in so many is searched first, for a score that a query's best rows reach at least.
+SAMPLED = 16
+#: Bounds are added up in 32 bits, and off by less than this share.
+ROUNDING = 1e-4
 ROWS_AT_ONCE = 2000
 BETWEEN_TERMS = r"[^\p{L}\p{N}_]+"
-POSTING = np.dtype([("row", np.int32), ("score", np.float32)])
 ANSWERS = "query_id bigint, best array<struct<loss: double, id: bigint>>"
 
 
@@ -70,62 +77,102 @@ class Queries(NamedTuple):
 
 
 class ShardIndex:
-    """An inverted index of some rows, with each frequent term's greatest score in every block of rows.
+    """An inverted index of some rows, with the frequent terms' greatest score in every block of rows.
 
     It holds the terms of ``queries``. Their weights come from all rows of the
-    table, so results of several shards compare.
+    table, so results of several shards compare. Rare terms have lists of postings;
+    common and frequent ones have a count and a score for every row.
     """
 
     def __init__(self, ids: np.ndarray, lengths: np.ndarray, sizes: np.ndarray, terms: np.ndarray, counts: np.ndarray, queries: Queries, mean_length: float):
-        self.ids = ids
+        self.ids, self.norm = ids, K1 * (1 - B + B * lengths / mean_length)
         place = np.searchsorted(queries.vocabulary, terms).astype(np.int32)
         place[place == len(queries.vocabulary)] = 0
         asked = np.flatnonzero(queries.vocabulary[place] == terms)
         asked = asked[np.argsort(place[asked], kind="stable")]
-        place, counts = place[asked], counts[asked].astype(np.float32)
-        postings = np.empty(len(asked), POSTING)
-        postings["row"] = np.repeat(np.arange(len(ids), dtype=np.int32), sizes)[asked]
-        norm = (K1 * (1 - B + B * lengths / mean_length)).astype(np.float32)
-        postings["score"] = queries.weights[place] * counts * np.float32(K1 + 1) / (counts + norm[postings["row"]])
-        held = np.bincount(place, minlength=len(queries.vocabulary))
-        self.starts = np.concatenate([[0], np.cumsum(held)])
-        often = np.flatnonzero(held > FREQUENT * len(ids))
-        self.dense_of = np.full(len(held), -1, np.int32)
+        place, counts, row = place[asked], counts[asked], np.repeat(np.arange(len(ids), dtype=np.int32), sizes)[asked]
+        scores = _scores(queries.weights[place], counts, self.norm[row])
+        self.held = np.bincount(place, minlength=len(queries.vocabulary))
+        self.starts = np.cumsum(self.held) - self.held
+        often = np.flatnonzero(self.held > COMMON * len(ids))
+        self.width = -(-len(ids) // BLOCK_ROWS) * BLOCK_ROWS
+        often = often[np.argsort(-self.held[often], kind="stable")][: DENSE_SCORES // self.width][::-1]
+        self.n_common = int((self.held[often] <= FREQUENT * len(ids)).sum())
+        self.dense_of = np.full(len(self.held), -1, np.int32)
         self.dense_of[often] = np.arange(len(often))
-        blocks = -(-len(ids) // BLOCK_ROWS)
-        self.dense = np.zeros((len(often), blocks * BLOCK_ROWS), np.float32)
+        self.weights = queries.weights[often]
+        self.counts = np.zeros((self.width, len(often)), np.int32)
+        self.common = np.zeros((self.width, self.n_common), np.float32)
+        self.frequent = np.zeros((self.width, len(often) - self.n_common), np.float32)
         for k, term in enumerate(often):
-            part = postings[self.starts[term] : self.starts[term + 1]]
-            self.dense[k, part["row"]] = part["score"]
-        self.block_max = self.dense.reshape(len(often), blocks, BLOCK_ROWS).max(axis=2)
-        self.postings = postings.view(np.int64)  # whole postings copy faster than their two fields
+            part = slice(self.starts[term], self.starts[term] + self.held[term])
+            self.counts[row[part], k] = counts[part]
+            into = self.common[:, k] if k < self.n_common else self.frequent[:, k - self.n_common]
+            into[row[part]] = scores[part]
+        self.block_max = self.frequent.reshape(-1, BLOCK_ROWS, self.frequent.shape[1]).max(axis=1)
+        self.posting_rows, self.posting_scores = row, scores
 
-    def top(self, terms: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ``k`` best rows for a query's distinct terms, and their scores.
+    def answers(self, queries: Queries, floors: np.ndarray, k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """:meth:`top` for all queries, a bounded number at a time."""
+        work = np.cumsum(np.concatenate([[0], np.where(self.dense_of < 0, self.held, 0)[queries.terms]]))[queries.starts]
+        start = 0
+        while start < len(queries.ids):
+            stop = int(np.searchsorted(work, work[start] + POSTINGS_AT_ONCE, "right")) - 1
+            stop = min(max(stop, start + 1), start + QUERIES_AT_ONCE, len(queries.ids))
+            terms = [queries.terms[a:b] for a, b in zip(queries.starts[start:stop], queries.starts[start + 1 : stop + 1], strict=True)]
+            yield from self.top(terms, floors[start:stop], k)
+            start = stop
 
-        The rarer terms are scored first. What the frequent ones can add at most is
-        known for every block of rows; only rows that can still reach the best ``k``
-        with it get their full score.
+    def top(self, queries: list[np.ndarray], floors: np.ndarray, k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each query's distinct terms the ``k`` best rows that reach its floor, and their scores.
+
+        Rare and common terms are scored first, for all the queries at once. What the
+        frequent ones can add at most is known for every block of rows; only rows that
+        can still reach the floor with it are scored further.
         """
+        number, terms = np.repeat(np.arange(len(queries)), [len(x) for x in queries]), np.concatenate(queries)
         dense = self.dense_of[terms]
-        rare, dense = terms[dense < 0], dense[dense >= 0]
-        parts = [self.postings[a:b] for a, b in zip(self.starts[rare].tolist(), self.starts[rare + 1].tolist(), strict=True)]
-        picked = np.concatenate([self.postings[:0], *parts]).view(POSTING)
-        partial = np.bincount(picked["row"], picked["score"], self.dense.shape[1])
-        bound = partial.reshape(-1, BLOCK_ROWS) + self.block_max[dense].sum(axis=0, dtype=np.float64)[:, None]
-        bound = bound.ravel()[: len(self.ids)]
-        if len(bound) > k:
+        asked = np.zeros((len(queries), len(self.weights)), np.float32)
+        asked[number[dense >= 0], dense[dense >= 0]] = 1
+        rare = self._rare(number[dense < 0], terms[dense < 0], len(queries))
+        known = rare + asked[:, : self.n_common] @ self.common.T
+        most = asked[:, self.n_common :] @ self.block_max.T
+        bounds = (known.reshape(len(queries), -1, BLOCK_ROWS) + most[:, :, None]).reshape(len(queries), -1)[:, : len(self.ids)]
+        for query, floor in enumerate(floors):
+            yield self._best(rare[query], known[query], bounds[query], asked[query], floor, k)
+
+    def _rare(self, number: np.ndarray, terms: np.ndarray, n_queries: int) -> np.ndarray:
+        """What rare terms add to every row's score for each query; ``number`` is the query that a term belongs to."""
+        sizes = self.held[terms]
+        ends = np.cumsum(sizes)
+        postings = np.arange(sizes.sum()) + np.repeat(self.starts[terms] - ends + sizes, sizes)
+        cells = np.repeat(number * self.width, sizes) + self.posting_rows[postings]
+        return np.bincount(cells, self.posting_scores[postings], n_queries * self.width).reshape(n_queries, -1)
+
+    def _best(self, rare: np.ndarray, known: np.ndarray, bound: np.ndarray, asked: np.ndarray, floor: float, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """The best rows of one query; ``asked`` tells its common and frequent terms."""
+        frequent = asked[self.n_common :]
+        if floor <= 0 and len(bound) > k:
             likely = np.argpartition(-bound, k - 1)[:k]
-            reached = (partial[likely] + self.dense[np.ix_(dense, likely)].sum(axis=0, dtype=np.float64)).min()
-            rows = np.flatnonzero(bound >= reached - 1e-6)
-        else:
-            rows = np.arange(len(bound))
-        scores = np.round(partial[rows] + self.dense[np.ix_(dense, rows)].sum(axis=0, dtype=np.float64), 5)
+            floor = (known[likely] + self.frequent[likely] @ frequent).min()
+        floor -= ROUNDING * (1 + floor)
+        rows = np.flatnonzero((bound >= floor) & (bound > 0))
+        if len(rows):
+            rows = rows[known[rows] + self.frequent[rows] @ frequent >= floor]
+        if not len(rows):
+            return self.ids[:0], self.norm[:0]
+        dense = np.flatnonzero(asked)
+        exact = _scores(self.weights[dense], self.counts[rows[:, None], dense], self.norm[rows, None])
+        scores = np.round(rare[rows] + exact.sum(axis=1), 9)
         rows, scores = rows[scores > 0], scores[scores > 0]
         best = np.lexsort((self.ids[rows], -scores))[:k]
         return self.ids[rows[best]], scores[best]
 
 
+def _scores(weights: np.ndarray, counts: np.ndarray, norm: np.ndarray) -> np.ndarray:
+    return weights * counts * (K1 + 1) / (counts + norm)
+
+
 def search(rows: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     """``(query_id, id, score, rank)``: the ``k`` rows with the best BM25 scores for each query.
 
@@ -138,7 +185,9 @@ def search(rows: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     Term statistics are counted over all rows. The queries are broadcast in blocks
     of bounded size. For each block every task indexes its share of the rows and
     answers the block from it, so neither rows nor queries are shuffled; the
-    shards' best rows are merged in two steps.
+    shards' best rows are merged in two steps. A sample of the rows is searched
+    first: the score of a query's ``k``-th row there is a floor that every shard can
+    prune by, since the best ``k`` of all rows can't score less.
     """
     vectors = stored(term_vectors(rows.select(F.col("id").cast("bigint"), "text")), "term-vectors")
     distinct = queries.select(F.col("id").cast("bigint"), "text").distinct()
@@ -148,15 +197,20 @@ def search(rows: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     n_queries, n_terms = asked.agg(F.count("*"), F.sum(F.size("terms"))).first()
     shards = math.ceil((postings or 1) / SHARD_POSTINGS)
     blocks = max(1, math.ceil((n_terms or 0) / QUERY_TERMS), math.ceil(n_queries / QUERY_ROWS))
+    sampled = stored(vectors.where(F.pmod(F.xxhash64("id"), F.lit(SAMPLED)) == 0), "sampled-vectors") if shards > 1 else None
+    best = F.slice(F.array_sort(F.flatten(F.collect_list("best"))), 1, k).alias("best")
     found = None
     for block in range(blocks):
         part = asked.where(F.pmod(F.xxhash64("id", "terms"), F.lit(blocks)) == block)
-        sent = rows.sparkSession.sparkContext.broadcast(_queries(part, holders, total))
-        answering = _answering(sent, k, mean_length or 1.0)
-        answers = stored(vectors.coalesce(shards).mapInArrow(answering, ANSWERS), "shard-results")
+        asked_now = _queries(part, holders, total)
+        sent = rows.sparkSession.sparkContext.broadcast(asked_now)
+        floors = np.zeros(len(asked_now.ids))
+        if sampled:
+            first = sampled.coalesce(math.ceil(shards / SAMPLED)).mapInArrow(_answering(sent, floors, k, mean_length or 1.0), ANSWERS)
+            floors = _floors(first.groupBy("query_id").agg(best), asked_now.ids, k)
+        answers = stored(vectors.coalesce(shards).mapInArrow(_answering(sent, floors, k, mean_length or 1.0), ANSWERS), "shard-results")
         sent.destroy()
         found = found.union(answers) if found else answers
-    best = F.slice(F.array_sort(F.flatten(F.collect_list("best"))), 1, k).alias("best")
     some = F.pmod(F.xxhash64("best"), F.lit(math.isqrt(shards))).alias("some")
     merged = found.groupBy("query_id", some).agg(best).groupBy("query_id").agg(best)
     ranked = merged.select("query_id", F.posexplode("best").alias("rank", "hit"))
@@ -174,11 +228,18 @@ def _queries(asked: DataFrame, holders: DataFrame, total: int) -> Queries:
     held = np.isin(terms, vocabulary)
     places = np.searchsorted(vocabulary, terms[held]).astype(np.int32)
     starts = np.searchsorted(query[held], np.arange(len(table) + 1))
-    weights = np.log(1 + (total - n + 0.5) / (n + 0.5)).astype(np.float32)
+    weights = np.log(1 + (total - n + 0.5) / (n + 0.5))
     return Queries(table["id"].fill_null(-1).to_numpy(), starts, places, vocabulary, weights)
 
 
-def _answering(sent: Broadcast, k: int, mean_length: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _floors(best: DataFrame, ids: np.ndarray, k: int) -> np.ndarray:
+    """For each query of a block the score of its ``k``-th row in ``best``, or zero where there are fewer."""
+    full = best.where(F.size("best") == k).select("query_id", (-F.col("best")[k - 1]["loss"]).alias("floor")).toArrow().sort_by("query_id")
+    known, floors = full["query_id"].to_numpy(), full["floor"].to_numpy()
+    return np.where(np.isin(ids, known), np.append(floors, 0)[np.searchsorted(known, ids)], 0.0)
+
+
+def _answering(sent: Broadcast, floors: np.ndarray, k: int, mean_length: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """A function for ``mapInArrow`` that answers a block of queries from the rows of its task."""
 
     def answers(held: list[pa.RecordBatch], queries: Queries) -> pa.RecordBatch:
@@ -188,13 +249,12 @@ def _answering(sent: Broadcast, k: int, mean_length: float) -> Callable[[Iterato
         held.clear()
         index = ShardIndex(ids, lengths, sizes, terms, counts, queries, mean_length)
         del terms, counts
-        parts = zip(queries.starts, queries.starts[1:], strict=False)
-        found = [index.top(queries.terms[a:b], k) if b > a else (ids[:0], lengths[:0]) for a, b in parts]
+        found = list(index.answers(queries, floors, k))
         starts = np.concatenate([[0], np.cumsum([len(rows) for rows, _ in found])])
         rows, scores = (np.concatenate(x) for x in zip(*found, strict=True))
         hits = pa.StructArray.from_arrays([pa.array(-scores, pa.float64()), pa.array(rows, pa.int64())], names=["loss", "id"])
         best = pa.ListArray.from_arrays(pa.array(starts, pa.int32()), hits)
-        return pa.RecordBatch.from_arrays([pa.array(queries.ids), best], ["query_id", "best"])
+        return pa.RecordBatch.from_arrays([pa.array(queries.ids), best], ["query_id", "best"]).filter(pa.array(np.diff(starts) > 0))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         queries, held, size = sent.value, [], 0
