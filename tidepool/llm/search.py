@@ -22,11 +22,11 @@ SHARD_POSTINGS = 3 << 19
 #: Queries are broadcast in blocks of about so many terms and queries.
 QUERY_TERMS, QUERY_ROWS = 4 << 20, 1 << 16
 BLOCK_ROWS = 128
-#: Terms in more than this share of a shard's rows are scored last, and only where they can still matter.
-FREQUENT = 0.2
-#: Those in more than this share are scored for many queries at once, if so many scores hold them and the most frequent.
-COMMON, DENSE_SCORES = 0.02, 1 << 23
-#: So many queries, or queries with so many postings of rare terms, are answered at once.
+#: Terms in more than this share of a shard's rows have a score for every row, if so many scores hold them.
+COMMON, DENSE_SCORES = 0.03, 1 << 23
+#: Rows are ordered by how they use the most frequent terms: so many terms, in so many directions.
+ORDERING_TERMS, DIRECTIONS = 64, 4
+#: So many queries are answered at once, or fewer if they have more postings of rare terms, or more scores, than this.
 QUERIES_AT_ONCE, POSTINGS_AT_ONCE = 128, 1 << 20
 #: One row in so many is searched first, for a score that a query's best rows reach at least.
 SAMPLED = 16
@@ -77,48 +77,47 @@ class Queries(NamedTuple):
 
 
 class ShardIndex:
-    """An inverted index of some rows, with the frequent terms' greatest score in every block of rows.
+    """An inverted index of some rows, with the common terms' greatest score in every block of rows.
 
     It holds the terms of ``queries``. Their weights come from all rows of the
     table, so results of several shards compare. Rare terms have lists of postings;
-    common and frequent ones have a count and a score for every row.
+    common ones have a count and a score for every row. Rows that use the same
+    frequent terms, such as those in one language, lie together, so that many blocks
+    can do little for a query.
     """
 
     def __init__(self, ids: np.ndarray, lengths: np.ndarray, sizes: np.ndarray, terms: np.ndarray, counts: np.ndarray, queries: Queries, mean_length: float):
-        self.ids, self.norm = ids, K1 * (1 - B + B * lengths / mean_length)
         place = np.searchsorted(queries.vocabulary, terms).astype(np.int32)
         place[place == len(queries.vocabulary)] = 0
         asked = np.flatnonzero(queries.vocabulary[place] == terms)
         asked = asked[np.argsort(place[asked], kind="stable")]
         place, counts, row = place[asked], counts[asked], np.repeat(np.arange(len(ids), dtype=np.int32), sizes)[asked]
-        scores = _scores(queries.weights[place], counts, self.norm[row])
         self.held = np.bincount(place, minlength=len(queries.vocabulary))
         self.starts = np.cumsum(self.held) - self.held
-        often = np.flatnonzero(self.held > COMMON * len(ids))
         self.width = -(-len(ids) // BLOCK_ROWS) * BLOCK_ROWS
-        often = often[np.argsort(-self.held[often], kind="stable")][: DENSE_SCORES // self.width][::-1]
-        self.n_common = int((self.held[often] <= FREQUENT * len(ids)).sum())
+        often = np.flatnonzero(self.held > COMMON * len(ids))
+        often = often[np.argsort(-self.held[often], kind="stable")][: DENSE_SCORES // self.width]
+        parts = [slice(self.starts[term], self.starts[term] + self.held[term]) for term in often]
+        order = _alike(len(ids), [row[part] for part in parts[:ORDERING_TERMS]])
+        row = np.argsort(order).astype(np.int32)[row]
+        self.ids, self.norm = ids[order], K1 * (1 - B + B * lengths[order] / mean_length)
+        scores = _scores(queries.weights[place], counts, self.norm[row])
         self.dense_of = np.full(len(self.held), -1, np.int32)
         self.dense_of[often] = np.arange(len(often))
         self.weights = queries.weights[often]
-        self.counts = np.zeros((self.width, len(often)), np.int32)
-        self.common = np.zeros((self.width, self.n_common), np.float32)
-        self.frequent = np.zeros((self.width, len(often) - self.n_common), np.float32)
-        for k, term in enumerate(often):
-            part = slice(self.starts[term], self.starts[term] + self.held[term])
-            self.counts[row[part], k] = counts[part]
-            into = self.common[:, k] if k < self.n_common else self.frequent[:, k - self.n_common]
-            into[row[part]] = scores[part]
-        self.block_max = self.frequent.reshape(-1, BLOCK_ROWS, self.frequent.shape[1]).max(axis=1)
+        self.counts, self.scores = np.zeros((self.width, len(often)), np.int32), np.zeros((self.width, len(often)), np.float32)
+        for k, part in enumerate(parts):
+            self.counts[row[part], k], self.scores[row[part], k] = counts[part], scores[part]
+        self.block_max = self.scores.reshape(-1, BLOCK_ROWS, len(often)).max(axis=1)
         self.posting_rows, self.posting_scores = row, scores
 
     def answers(self, queries: Queries, floors: np.ndarray, k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """:meth:`top` for all queries, a bounded number at a time."""
         work = np.cumsum(np.concatenate([[0], np.where(self.dense_of < 0, self.held, 0)[queries.terms]]))[queries.starts]
-        start = 0
+        start, most = 0, max(1, min(QUERIES_AT_ONCE, POSTINGS_AT_ONCE // self.width))
         while start < len(queries.ids):
             stop = int(np.searchsorted(work, work[start] + POSTINGS_AT_ONCE, "right")) - 1
-            stop = min(max(stop, start + 1), start + QUERIES_AT_ONCE, len(queries.ids))
+            stop = min(max(stop, start + 1), start + most, len(queries.ids))
             terms = [queries.terms[a:b] for a, b in zip(queries.starts[start:stop], queries.starts[start + 1 : stop + 1], strict=True)]
             yield from self.top(terms, floors[start:stop], k)
             start = stop
@@ -126,42 +125,41 @@ class ShardIndex:
     def top(self, queries: list[np.ndarray], floors: np.ndarray, k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each query's distinct terms the ``k`` best rows that reach its floor, and their scores.
 
-        Rare and common terms are scored first, for all the queries at once. What the
-        frequent ones can add at most is known for every block of rows; only rows that
-        can still reach the floor with it are scored further.
+        Rare terms are scored first. What the common ones can add at most is known for
+        every block of rows; a block is scored further only for the queries whose floor
+        some row of it can still reach.
         """
         number, terms = np.repeat(np.arange(len(queries)), [len(x) for x in queries]), np.concatenate(queries)
         dense = self.dense_of[terms]
         asked = np.zeros((len(queries), len(self.weights)), np.float32)
         asked[number[dense >= 0], dense[dense >= 0]] = 1
         rare = self._rare(number[dense < 0], terms[dense < 0], len(queries))
-        known = rare + asked[:, : self.n_common] @ self.common.T
-        most = asked[:, self.n_common :] @ self.block_max.T
-        bounds = (known.reshape(len(queries), -1, BLOCK_ROWS) + most[:, :, None]).reshape(len(queries), -1)[:, : len(self.ids)]
+        bounds = rare.reshape(len(queries), -1, BLOCK_ROWS).max(axis=2) + asked @ self.block_max.T
+        floors = floors - ROUNDING * (1 + floors)
+        known = np.zeros(rare.shape)
+        for block, bound in enumerate(bounds.T):
+            able, rows = np.flatnonzero((bound >= floors) & (bound > 0)), slice(block * BLOCK_ROWS, (block + 1) * BLOCK_ROWS)
+            known[able, rows] = rare[able, rows] + asked[able] @ self.scores[rows].T
         for query, floor in enumerate(floors):
-            yield self._best(rare[query], known[query], bounds[query], asked[query], floor, k)
+            yield self._best(rare[query], known[query], np.flatnonzero(asked[query]), floor, k)
 
     def _rare(self, number: np.ndarray, terms: np.ndarray, n_queries: int) -> np.ndarray:
         """What rare terms add to every row's score for each query; ``number`` is the query that a term belongs to."""
         sizes = self.held[terms]
         ends = np.cumsum(sizes)
         postings = np.arange(sizes.sum()) + np.repeat(self.starts[terms] - ends + sizes, sizes)
-        cells = np.repeat(number * self.width, sizes) + self.posting_rows[postings]
+        cells = np.repeat(number * self.width, sizes)
+        cells += self.posting_rows[postings]
         return np.bincount(cells, self.posting_scores[postings], n_queries * self.width).reshape(n_queries, -1)
 
-    def _best(self, rare: np.ndarray, known: np.ndarray, bound: np.ndarray, asked: np.ndarray, floor: float, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The best rows of one query; ``asked`` tells its common and frequent terms."""
-        frequent = asked[self.n_common :]
-        if floor <= 0 and len(bound) > k:
-            likely = np.argpartition(-bound, k - 1)[:k]
-            floor = (known[likely] + self.frequent[likely] @ frequent).min()
-        floor -= ROUNDING * (1 + floor)
-        rows = np.flatnonzero((bound >= floor) & (bound > 0))
-        if len(rows):
-            rows = rows[known[rows] + self.frequent[rows] @ frequent >= floor]
+    def _best(self, rare: np.ndarray, known: np.ndarray, dense: np.ndarray, floor: float, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """The best rows of one query by their scores in 64 bits; ``known`` has them in 32, or zero for rows left out."""
+        rows = np.flatnonzero(known >= max(floor, 1e-30))
+        if len(rows) > k:
+            least = np.partition(known[rows], -k)[-k]
+            rows = rows[known[rows] >= least - ROUNDING * (1 + least)]
         if not len(rows):
             return self.ids[:0], self.norm[:0]
-        dense = np.flatnonzero(asked)
         exact = _scores(self.weights[dense], self.counts[rows[:, None], dense], self.norm[rows, None])
         scores = np.round(rare[rows] + exact.sum(axis=1), 9)
         rows, scores = rows[scores > 0], scores[scores > 0]
@@ -169,6 +167,21 @@ class ShardIndex:
         return self.ids[rows[best]], scores[best]
 
 
+def _alike(n_rows: int, holders: list[np.ndarray]) -> np.ndarray:
+    """An order of rows in which those that hold the same terms lie together; ``holders`` has each term's rows.
+
+    Rows are grouped by the signs of their places along the main directions in which they differ.
+    """
+    if not holders:
+        return np.arange(n_rows)
+    held = np.zeros((n_rows, len(holders)), np.float32)
+    for k, rows in enumerate(holders):
+        held[rows, k] = 1
+    held -= held.mean(axis=0)
+    main = np.linalg.eigh(held.T @ held)[1][:, ::-1][:, :DIRECTIONS]
+    return np.lexsort((held @ main > 0).T[::-1])
+
+
 def _scores(weights: np.ndarray, counts: np.ndarray, norm: np.ndarray) -> np.ndarray:
     return weights * counts * (K1 + 1) / (counts + norm)
 
