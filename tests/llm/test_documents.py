@@ -9,6 +9,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -497,3 +498,28 @@ def test_languages_are_told_apart_on_unseen_documents(spark, tables_root, docs):
 def test_without_labels_no_language_is_known(docs):
     given = docs("some text")
     assert language.identified(given, language.fit(given)).first()["lang_pred"] == "und"
+
+
+def test_language_fit_segments_a_bounded_number_of_words_at_once(monkeypatch):
+    words = [language.WORD_START + w for w in ("aab", "ba", "abab", "b", "xa", "bb", "aaa")]
+    counts = np.array([5, 1, 2, 7, 1, 3, 2])
+    segmenter = language.Segmenter([language.WORD_START, "a", "b", "ab", "ba", language.WORD_START + "a"])
+    whole, sizes, spans = language.fit_pieces(words, counts, segmenter), [], segmenter.spans
+    monkeypatch.setattr(language, "BATCHED_WORDS", 3)
+    monkeypatch.setattr(segmenter, "spans", lambda some: sizes.append(len(some)) or spans(some))
+    assert np.allclose(language.fit_pieces(words, counts, segmenter), whole, rtol=1e-12)
+    assert sizes == [3, 3, 1]
+
+
+def test_search_gives_back_memory_after_each_task(monkeypatch):
+    class Rows:
+        def mapInArrow(self, run, schema):
+            return run
+
+    given = []
+    monkeypatch.setattr(search, "give_back_memory", lambda: given.append(1))
+    batch = pa.RecordBatch.from_pydict({"id": pa.array([1]), "text": pa.array(["a b a"])})
+    found = search.term_vectors(Rows())(iter([batch]))
+    assert next(found)["n_terms"].to_pylist() == [3]
+    before = len(given)
+    assert not list(found) and len(given) == before + 1
