@@ -45,6 +45,12 @@ def test_no_similar_pair_is_lost(spark, limit):
     assert found == pytest.approx(expected)
 
 
+def test_texts_that_may_be_alike_are_compared_where_they_meet(spark):
+    given = spark.createDataFrame([("the sea",), ("the seas",), ("lake",)], "text string")
+    plan = similar_texts(given)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join ") == 1 and "Aggregate" not in plan
+
+
 def test_titles_that_differ_in_case_are_alike(spark, scratch):
     titles = ["The Sea", "the sea", "The Sea", "the sea.", "Lake", None]
     spark.createDataFrame([(str(i), t) for i, t in enumerate(titles)], "film_id string, title string").write.parquet(f"{scratch}/films.parquet")
