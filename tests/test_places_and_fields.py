@@ -8,7 +8,7 @@ from collections import Counter
 import pytest
 
 from tidepool.operators.fields import field_profile
-from tidepool.operators.nearest import nearest_places
+from tidepool.operators.nearest import nearest_places, reached_cells
 from tidepool.plans import geo
 
 
@@ -36,6 +36,18 @@ def test_no_unlisted_place_is_nearer(spark, seed, k):
         assert [d for _, d in found[i]] == pytest.approx([apart[near] for near, _ in found[i]], abs=1e-4)
 
 
+def test_a_place_is_sent_to_eight_cells_that_hold_all_within_reach(spark):
+    rng = random.Random(4)
+    points = [(i, *(rng.choice([0.0, 0.1, rng.uniform(-1, 1)]) for _ in "xyz")) for i in range(50)]
+    cells = {}
+    for r in reached_cells(spark.createDataFrame(points, "spot int, x double, y double, z double"), 0.05).collect():
+        cells.setdefault(r["of"], set()).add((r["cx"], r["cy"], r["cz"]))
+    for i, *at in points:
+        assert len(cells[i]) == 8
+        assert tuple(math.floor(c / 0.1) for c in at) in cells[i]
+        assert all(tuple(math.floor((c + rng.uniform(-0.0499, 0.0499)) / 0.1) for c in at) in cells[i] for _ in range(20))
+
+
 def test_few_places_list_all_others(spark):
     table = spark.createDataFrame([("a", [(0.0, 0.0)]), ("b", [(180.0, 0.0)])], "place string, points array<struct<lon: double, lat: double>>")
     found = {(r["place"], r["rank"], r["near"]): r["distance_km"] for r in nearest_places(table).collect()}

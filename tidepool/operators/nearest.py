@@ -4,17 +4,30 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidepool.session import work_path
 from tidepool.sources.files import parquet_round_trip
 
 EARTH_KM = 6371.0
-#: Each round searches cells so many times as wide as the one before.
+#: Each round searches so many times as far as the one before.
 WIDER = 4
 
 
+def _cells(reach: float, less: float = 0.0) -> list[Column]:
+    """The cell, twice as wide as ``reach``, of a point moved down by ``less``."""
+    return [F.floor((F.col(c) - F.lit(less)) / F.lit(2 * reach)).cast("bigint") for c in "xyz"]
+
+
+def reached_cells(points: DataFrame, reach: float) -> DataFrame:
+    """``(of, x0, y0, z0, cx, cy, cz)``: the eight cells that hold all within ``reach`` of each point (``spot``, x, y, z)."""
+    rows = points.select("*", *[cell.alias(f"c{c}") for c, cell in zip("xyz", _cells(reach, less=reach), strict=True)])
+    for c in "xyz":
+        rows = rows.select("*", F.explode(F.array(F.lit(0), F.lit(1))).alias(f"d{c}"))
+    return rows.select(F.col("spot").alias("of"), *[F.col(c).alias(f"{c}0") for c in "xyz"], *[(F.col(f"c{c}") + F.col(f"d{c}")).alias(f"c{c}") for c in "xyz"])
+
+
 def nearest_places(places: DataFrame, k: int = 3) -> DataFrame:
     """``(place, rank, near, distance_km)``: the ``k`` nearest other places to every place.
 
@@ -23,9 +36,9 @@ def nearest_places(places: DataFrame, k: int = 3) -> DataFrame:
     of their points. The order of equally distant places is open.
 
     Points are put on a unit sphere in space and into cubic cells, so neither the date
-    line nor the poles are borders. A place is compared with what lies in its own cell and those around it.
-    It is done once it has ``k`` others within a cell's width, since nothing nearer can
-    lie outside; the rest go on with wider cells. Places with the same points are
+    line nor the poles are borders. A cell is twice as wide as a search reaches, so a place is compared
+    with what lies in eight cells at most. It is done once it has ``k`` others within reach, since nothing nearer can
+    lie outside; the rest go on with a wider reach. Places with the same points are
     searched for once, so copies are never compared with each other.
     """
     spark = places.sparkSession
@@ -44,13 +57,10 @@ def nearest_places(places: DataFrame, k: int = 3) -> DataFrame:
     width = math.sqrt(4 * math.pi / max(1, sphere.count())) / WIDER
     left, found = sphere, None
     while True:
-        cells = [F.floor(F.col(c) / F.lit(width)).cast("bigint") for c in "xyz"]
-        around = [F.explode(F.array(*[F.lit(d) for d in (-1, 0, 1)])).alias(f"d{c}") for c in "xyz"]
-        asked = left.select("*", *[c.alias(f"c{a}") for a, c in zip("xyz", cells, strict=True)])
-        for step in around:
-            asked = asked.select("*", step)
-        asked = asked.select(F.col("spot").alias("of"), *[F.col(c).alias(f"{c}0") for c in "xyz"], *[(F.col(f"c{c}") + F.col(f"d{c}")).alias(f"c{c}") for c in "xyz"])
-        held = sphere.select("*", *[c.alias(f"c{a}") for a, c in zip("xyz", cells, strict=True)])
+        # A hair wider than needed, so that rounding never leaves a cell out.
+        reach = width * (1 + 1e-9) + 1e-12
+        asked = reached_cells(left, reach)
+        held = sphere.select("*", *[c.alias(f"c{a}") for a, c in zip("xyz", _cells(reach), strict=True)])
         apart = F.sqrt(sum(((F.col(c) - F.col(f"{c}0")) * (F.col(c) - F.col(f"{c}0")) for c in "xyz"), F.lit(0.0)))
         near = asked.join(held, ["cx", "cy", "cz"]).select("of", "spot", apart.alias("chord")).where(F.col("chord") <= width)
         near = near.groupBy("of", "spot").agg(F.min("chord").alias("chord"))
