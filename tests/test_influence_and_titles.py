@@ -1,11 +1,12 @@
 """Influence through shared groups and similar texts against plain versions, on rows made up here."""
 
 import random
+import re
 
 import numpy as np
 import pytest
 
-from tidepool.operators.influence import influence
+from tidepool.operators.influence import influence, passed_on, placed
 from tidepool.operators.similar import similar_texts
 from tidepool.plans import films
 
@@ -27,6 +28,17 @@ def test_influence_matches_solving_the_equations(spark):
     assert influence(given.where("false")).count() == 0
 
 
+def test_only_sums_move_between_members_and_groups(spark):
+    links = spark.createDataFrame([(m, g, 2, 2) for m in range(9) for g in (m, m + 1)], "m long, g long, size long, groups long")
+    by_member, by_group = placed(links, "m", 3), placed(links, "g", 3)
+    passed = passed_on(by_member, by_group, spark.range(9).selectExpr("id as m", "1D as score"), 3)
+    plan = passed._jdf.queryExecution().executedPlan().toString()
+    assert not re.search(r"Exchange[^\n]*\n[^\n]*InMemoryTableScan", plan) and plan.count("InMemoryTableScan") == 2
+    assert {r["m"]: r["passed"] for r in passed.collect()} == {m: 0.75 if m in (0, 8) else 1.0 for m in range(9)}
+    by_member.unpersist()
+    by_group.unpersist()
+
+
 def similarity(a, b):
     a, b = ({t[i : i + 3] for i in range(len(t) - 2)} or {t} for t in (a, b))
     return len(a & b) / len(a | b)
