@@ -77,6 +77,16 @@ def test_compaction_range_splits_large_partitions(spark, scratch):
     assert all(a[1] <= b[0] for a, b in zip(ranges, ranges[1:]))
 
 
+def test_compaction_bounds_the_rows_of_a_file(spark, scratch):
+    root, table = f"{scratch}/retail", "many_rows_retail"
+    rows = spark.range(4000).selectExpr("cast(id % 50 as string) as stock_code", "'Big' as country")
+    upkeep.write_version(spark, rows.repartition(8), root, table, ["country"], "WRITE")
+    upkeep.compact(spark, table, root, ["country"], ["stock_code"], target_file_rows=1000)
+    live = [f.path for f in upkeep.list_files(spark, upkeep.table_location(spark, table)).collect()]
+    sizes = [spark.read.parquet(path).count() for path in live]
+    assert 4 <= len(sizes) <= 8 and sum(sizes) == 4000 and max(sizes) <= 1100
+
+
 def test_compaction_never_adds_files(spark, scratch):
     root, table = f"{scratch}/retail", "one_file_retail"
     df = lines(spark)

@@ -42,6 +42,8 @@ HISTORY_SCHEMA = T.StructType(
     ]
 )
 TARGET_FILE_BYTES = 128 * 1024 * 1024
+#: A task sorts the rows of its file in memory, where well-compressed ones take many times their stored size.
+TARGET_FILE_ROWS = 4_000_000
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 # Version folders written by this process; vacuum deletes only these.
@@ -148,9 +150,9 @@ def ingest_partitioned(
 
 
 def _file_of_row(df: DataFrame, files: DataFrame, partition_columns: Sequence[str], cluster_by: Sequence[str]) -> DataFrame:
-    """``df`` with ``_file``: which of its partition's files each row goes to.
+    """``df`` with ``_file``: the number of the file that each row goes to, among all partitions' files.
 
-    ``files`` has the number of files (``tasks``) of each partition value. Rows
+    ``files`` has the number of files (``tasks``) of each partition value, and of those before it (``first``). Rows
     are counted per cluster key; a key's place among its partition's rows gives
     the file, so files hold ranges of keys. A hash of the row spreads a key that
     is too large for one file over neighbouring ones.
@@ -161,12 +163,12 @@ def _file_of_row(df: DataFrame, files: DataFrame, partition_columns: Sequence[st
     counts = df.groupBy(*[F.col(c).alias(f"_{c}") for c in keys]).agg(F.count("*").alias("_n"))
     counts = counts.withColumns({"_before": F.coalesce(F.sum("_n").over(earlier), F.lit(0)), "_all": F.sum("_n").over(of_partition)})
     same = [F.col(f"_{c}").cast("string").eqNullSafe(F.col(f"_of_{c}")) for c in partition_columns]
-    files = files.select(*[F.col(c).alias(f"_of_{c}") for c in partition_columns], "tasks")
+    files = files.select(*[F.col(c).alias(f"_of_{c}") for c in partition_columns], "tasks", "first")
     counts = counts.join(files, reduce(Column.__and__, same), "left")
     within = F.pmod(F.xxhash64(*df.columns), F.lit(1 << 20)) / (1 << 20)
     place = (F.col("_before") + F.col("_n") * within) / F.col("_all")
     rows = df.join(counts, reduce(Column.__and__, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in keys]))
-    return rows.select(*df.columns, F.floor(place * F.coalesce("tasks", F.lit(1))).alias("_file"))
+    return rows.select(*df.columns, (F.coalesce("first", F.lit(0)) + F.floor(place * F.coalesce("tasks", F.lit(1)))).cast("int").alias("_file"))
 
 
 def compact(
@@ -177,11 +179,12 @@ def compact(
     cluster_by: Sequence[str],
     target_file_bytes: int = TARGET_FILE_BYTES,
     bloom_filters: bool = True,
+    target_file_rows: int = TARGET_FILE_ROWS,
 ) -> str:
     """Rewrite ``table`` into few files per partition, ordered by ``cluster_by``.
 
-    A partition gets one file for each ``target_file_bytes`` it holds, at least
-    one and never more than it has now. Files hold ranges of the cluster keys, and
+    A partition gets one file for each ``target_file_bytes`` it holds, or for about
+    ``target_file_rows`` rows if these take less, at least one and never more than it has now. Files hold ranges of the cluster keys, and
     a key with very many rows is spread over neighbouring files. With
     ``bloom_filters`` the files also carry Parquet bloom filters on the cluster
     columns, so equality lookups skip row groups that cannot hold the key. Content
@@ -191,12 +194,16 @@ def compact(
     current = spark.table(table)
     before_rows = spark.read.parquet(live).count()
     order = [*partition_columns, *cluster_by]
-    needed = F.least("file_count", F.ceil(F.col("total_bytes") / target_file_bytes))
-    files = partition_files(spark, live, *partition_columns).withColumn("tasks", F.greatest(needed, F.lit(1)))
+    files = partition_files(spark, live, *partition_columns)
+    stored_bytes = files.agg(F.sum("total_bytes")).first()[0] or 0
+    file_bytes = min(target_file_bytes, max(1.0, target_file_rows * stored_bytes / max(1, before_rows)))
+    needed = F.least("file_count", F.ceil(F.col("total_bytes") / file_bytes))
+    files = files.withColumn("tasks", F.greatest(needed, F.lit(1)))
+    files = files.withColumn("first", F.sum("tasks").over(Window.orderBy(*partition_columns)) - F.col("tasks"))
     files = files.withColumns({c: F.when(F.col(c) != NULL_PARTITION, F.col(c)) for c in partition_columns})
     tasks = files.agg(F.sum("tasks")).first()[0] or 1
     placed = _file_of_row(current, files, partition_columns, cluster_by)
-    clustered = placed.repartitionByRange(tasks, *partition_columns, "_file").sortWithinPartitions(*order).drop("_file")
+    clustered = placed.repartitionById(tasks, F.col("_file")).sortWithinPartitions(*order).drop("_file")
     version = _next_version(spark, root)
     location = _version_folder(root, version)
     writer = clustered.write.mode("errorifexists").partitionBy(*partition_columns)
