@@ -485,6 +485,20 @@ def test_word_chances_sum_all_segmentations():
     assert np.isfinite(model.long_word("▁" + "abc" * 5000)).all()
 
 
+def test_few_texts_at_a_time_become_python_objects():
+    class Counting:
+        met = []
+
+        def classify(self, texts):
+            self.met.append(len(texts))
+            return [t or "und" for t in texts], np.arange(len(texts)) / 2000
+
+    texts = [None, *map(str, range(2499))]
+    found = language.classified(Counting(), pa.array(texts)).to_pylist()
+    assert [row["lang_pred"] for row in found] == ["und", *texts[1:]] and found[1001]["score"] == 1 / 2000
+    assert max(Counting.met) <= language.ROWS_AT_ONCE and language.classified(Counting(), pa.array([], pa.string())).to_pylist() == []
+
+
 def test_languages_are_told_apart_on_unseen_documents(spark, tables_root, docs):
     table = spark.read.parquet(f"{tables_root}/documents.parquet")
     model = language.fit(table.where("doc_id % 2 = 0"), per_language=60)

@@ -11,10 +11,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidepool.llm.storage import give_back_memory, held
+from tidepool.llm.storage import give_back_memory, give_back_unused, held
 from tidepool.llm.wordpiece import VOCABULARY_FILE, WORD_START, usable_pieces
 
 UNKNOWN = "und"
@@ -214,6 +215,17 @@ def _scorer(model: bytes) -> LanguageModel:
     return LanguageModel(*pickle.loads(model))
 
 
+def classified(scorer: LanguageModel, texts: pa.Array) -> pa.Array:
+    """Language and score of each text; only ``ROWS_AT_ONCE`` texts at a time become Python objects."""
+    languages, scores = [], []
+    for k in range(0, len(texts), ROWS_AT_ONCE):
+        found = scorer.classify(texts.slice(k, ROWS_AT_ONCE).to_pylist())
+        languages += found[0]
+        scores.append(found[1])
+    columns = [pa.array(languages, pa.string()), pa.array(np.concatenate([*scores, np.zeros(0)]), pa.float64())]
+    return pa.StructArray.from_arrays(columns, ["lang_pred", "score"])
+
+
 def identified(docs: DataFrame, model: tuple[list[str], list[str], np.ndarray]) -> DataFrame:
     """``docs`` as a struct ``doc``, with ``lang_pred`` and ``score`` (0 to 1) from the text alone.
 
@@ -224,11 +236,11 @@ def identified(docs: DataFrame, model: tuple[list[str], list[str], np.ndarray])
 
     packed = pickle.dumps(model)
 
-    @F.pandas_udf("lang_pred string, score double")
-    def classify(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    @F.arrow_udf("lang_pred string, score double")
+    def classify(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         scorer = held(_scorer, packed)
         for batch in texts:
-            parts = [scorer.classify(list(batch[k : k + ROWS_AT_ONCE])) for k in range(0, len(batch), ROWS_AT_ONCE)]
-            yield pd.DataFrame([row for part in parts for row in zip(*part, strict=True)], columns=["lang_pred", "score"])
+            yield classified(scorer, batch)
+            give_back_unused()
 
     return docs.select(F.struct("*").alias("doc"), classify("text").alias("found")).select("doc", "found.*")

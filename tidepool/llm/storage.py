@@ -32,6 +32,11 @@ def give_back_memory() -> None:
     """
     held.cache_clear()
     gc.collect()
+    give_back_unused()
+
+
+def give_back_unused() -> None:
+    """Return freed memory to the machine and keep what :func:`held` holds."""
     pa.default_memory_pool().release_unused()
     if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
         trim(0)
