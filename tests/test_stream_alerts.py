@@ -5,6 +5,7 @@ import json
 import random
 from collections import Counter, defaultdict
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -53,6 +54,47 @@ def test_bursts_are_those_of_all_messages(spark, scratch, waves):
     assert len(found) > 3
 
 
+class CountedState:
+    """A map state held in memory that counts its calls."""
+
+    def __init__(self):
+        self.entries, self.calls = {}, 0
+
+    def getMapState(self, *_):
+        return self
+
+    def containsKey(self, key):
+        self.calls += 1
+        return key in self.entries
+
+    def getValue(self, key):
+        self.calls += 1
+        return self.entries[key]
+
+    def updateValue(self, key, value):
+        self.calls += 1
+        self.entries[key] = value
+
+
+def test_many_days_of_a_tag_take_few_state_calls():
+    rng = random.Random(5)
+    state, uses, latest = CountedState(), Counter(), {}
+    tags = bursts.TagHours(4, 2.5)
+    tags.init(state)
+    for _ in range(3):
+        added = Counter(483_000 + rng.randrange(1_500) for _ in range(2_500))
+        uses += added
+        rows = pd.DataFrame({"hour": list(added), "n": list(added.values())})
+        before = state.calls
+        for changes in tags.handleInputRows(("a",), iter([rows]), None):
+            latest |= {hour: (count, previous) for _, hour, count, previous in changes.itertuples(index=False)}
+        assert state.calls - before < 20
+        found = {hour: figures for hour, figures in latest.items() if bursts.bursts(*figures, 4, 2.5)}
+        sums = {hour: sum(uses[hour - k] for k in range(1, 25)) for hour in uses}
+        assert found == {hour: (n, sums[hour]) for hour, n in uses.items() if n >= 4 and n * 24 >= 2.5 * sums[hour]}
+        assert found
+
+
 def expected_sessions(rows, gap):
     users = defaultdict(set)
     for event, user, time in rows:

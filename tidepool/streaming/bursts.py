@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,53 +16,69 @@ from tidepool.streaming.kept import SNAPSHOT_EVERY, keep_table, read_kept_table
 
 MIN_COUNT, FACTOR = 5, 3.0
 HOURS = 24
+#: Hours whose counts share an entry of the state.
+SPAN = 30 * HOURS
 CHANGE_SCHEMA = "tag string, hour bigint, count bigint, previous bigint"
 #: Both counts of an hour only grow, so the highest are the latest.
 HIGHEST = {"count": F.max, "previous": F.max}
 
 
-def bursts(count: int, previous: int, min_count: int, factor: float) -> bool:
-    """Whether an hour's count is at least ``factor`` times the mean of the 24 hours before."""
-    return count >= min_count and count * HOURS >= factor * previous
+def bursts(count: np.ndarray, previous: np.ndarray, min_count: int, factor: float) -> np.ndarray:
+    """Whether each hour's count is at least ``factor`` times the mean of the 24 hours before."""
+    return (count >= min_count) & (count * HOURS >= factor * previous)
 
 
 class TagHours(StatefulProcessor):
-    """Keeps the hourly counts of one tag, a day to an entry, and tells which alerts change."""
+    """Keeps the hourly counts of one tag, 30 days to an entry, and tells which alerts change.
+
+    Every read or write of an entry is a call to the state store. Messages of many days that come
+    together would need hundreds of calls a tag if each day had an entry of its own.
+    """
 
     def __init__(self, min_count: int, factor: float):
         self.min_count, self.factor = min_count, factor
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self.days = handle.getMapState("days", "day bigint", "counts string")
+        self.spans = handle.getMapState("spans", "span bigint", "counts string")
 
-    def _day(self, day: int) -> list[int]:
-        found = self.days.getValue((day,)) if self.days.containsKey((day,)) else None
-        return [int(n) for n in found[0].split()] if found else [0] * HOURS
+    def _span(self, span: int) -> np.ndarray:
+        found = self.spans.getValue((span,)) if self.spans.containsKey((span,)) else None
+        return np.array([int(n) for n in found[0].split()], dtype=np.int64) if found else np.zeros(SPAN, dtype=np.int64)
 
     def handleInputRows(self, key: tuple, rows: Iterator[pd.DataFrame], timerValues: object) -> Iterator[pd.DataFrame]:
         added: Counter[int] = Counter()
         for part in rows:
             for hour, n in zip(part["hour"], part["n"], strict=True):
                 added[int(hour)] += int(n)
-        near = {hour // HOURS + step for hour in added for step in (-1, 0, 1, 2)}
-        old = {day: self._day(day) for day in near}
-        new = {day: list(counts) for day, counts in old.items()}
+        filled = {hour // SPAN for hour in added}
+        changed = filled | {(hour + HOURS) // SPAN for hour in added}
+        near = {(hour + step) // SPAN for hour in added for step in (-HOURS, 0, HOURS)}
+        old = {span: self._span(span) for span in near}
+        new = {span: counts.copy() if span in filled else counts for span, counts in old.items()}
         for hour, n in added.items():
-            new[hour // HOURS][hour % HOURS] += n
-        for day in {hour // HOURS for hour in added}:
-            self.days.updateValue((day,), (" ".join(map(str, new[day])),))
+            new[hour // SPAN][hour % SPAN] += n
+        for span in filled:
+            self.spans.updateValue((span,), (" ".join(map(str, new[span].tolist())),))
         found = []
-        for hour in sorted({hour + step for hour in added for step in range(HOURS + 1)}):
-            before, now = (self._figures(days, hour) for days in (old, new))
-            if now != before and any(bursts(*figures, self.min_count, self.factor) for figures in (before, now)):
-                found.append((key[0], hour, *now))
-        yield pd.DataFrame(found, columns=["tag", "hour", "count", "previous"])
+        for span in sorted(changed):
+            (count_before, previous_before), (count, previous) = (self._figures(spans, span) for spans in (old, new))
+            alert = bursts(count_before, previous_before, self.min_count, self.factor) | bursts(count, previous, self.min_count, self.factor)
+            places = np.flatnonzero(alert & ((count != count_before) | (previous != previous_before)))
+            if len(places):
+                found.append((span * SPAN + places, count[places], previous[places]))
+        if found:
+            hours, counts, sums = (np.concatenate(column) for column in zip(*found))
+            yield pd.DataFrame({"tag": key[0], "hour": hours, "count": counts, "previous": sums})
 
     @staticmethod
-    def _figures(days: dict[int, list[int]], hour: int) -> tuple[int, int]:
-        """An hour's count and the sum of the 24 hours before it."""
-        day, place = divmod(hour, HOURS)
-        return days[day][place], sum(days[day - 1][place:]) + sum(days[day][:place])
+    def _figures(spans: dict[int, np.ndarray], span: int) -> tuple[np.ndarray, np.ndarray]:
+        """The count of each hour of a span, and the sum of the 24 hours before it.
+
+        The span before is missing if no hour that changed looks back to it.
+        """
+        earlier = spans[span - 1][-HOURS:] if span - 1 in spans else np.zeros(HOURS, dtype=np.int64)
+        sums = np.concatenate([[0], earlier, spans[span]]).cumsum()
+        return spans[span], sums[HOURS:-1] - sums[: -HOURS - 1]
 
     def close(self) -> None:
         pass
@@ -88,7 +105,7 @@ def start_tag_bursts(
     A tag bursts in an hour of message creation if it has at least ``min_count`` uses there, and at
     least ``factor`` times its mean over the 24 hours before. Redelivered messages don't
     count again, and late ones count in the hour of their creation, which may also
-    end an alert. The state has an entry for each tag and day. Needs state in RocksDB
+    end an alert. The state has an entry for each tag and 30 days. Needs state in RocksDB
     (:func:`tidepool.streaming.messages.use_rocksdb_state`).
     """
     hour = F.floor(F.unix_seconds("hour_start") / F.lit(3600)).alias("hour")
