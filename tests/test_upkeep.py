@@ -87,6 +87,34 @@ def test_compaction_bounds_the_rows_of_a_file(spark, scratch):
     assert 4 <= len(sizes) <= 8 and sum(sizes) == 4000 and max(sizes) <= 1100
 
 
+def test_rows_find_their_file_without_a_shuffle_of_the_table(spark, scratch):
+    # Made-up lines: missing stock codes and countries, and one code with a third of the rows.
+    code = "case when id % 3 = 0 then '7' when id % 11 <> 0 then cast(id % 500 as string) end as stock_code"
+    rows = spark.range(6000).selectExpr("id", code, "case when id % 7 <> 0 then 'Big' end as country")
+    rows.write.parquet(scratch)
+    rows = spark.read.parquet(scratch)
+    files = spark.createDataFrame([("Big", 6, 0), (None, 2, 6)], "country string, tasks int, first int")
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        placed = upkeep._file_of_row(rows, files, ["country"], ["stock_code"], 8)
+        found = placed.collect()
+        plan = placed._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    assert "SortMergeJoin" not in plan
+    assert sorted(r.id for r in found) == list(range(6000))
+    held = {}
+    for r in found:
+        held.setdefault(r._file, []).append((r.stock_code is not None, r.stock_code or ""))
+        assert (r._file < 6) == (r.country == "Big")
+    assert sorted(held) == list(range(8))
+    for group in (range(6), range(6, 8)):
+        sizes = [len(held[f]) for f in group]
+        assert max(sizes) < 1.2 * sum(sizes) / len(sizes)
+        assert all(max(held[f]) <= min(held[f + 1]) for f in group[:-1])
+
+
 def test_compaction_never_adds_files(spark, scratch):
     root, table = f"{scratch}/retail", "one_file_retail"
     df = lines(spark)

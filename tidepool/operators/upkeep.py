@@ -149,26 +149,45 @@ def ingest_partitioned(
     return write_version(spark, balanced, root, table, partition_columns, "WRITE")
 
 
-def _file_of_row(df: DataFrame, files: DataFrame, partition_columns: Sequence[str], cluster_by: Sequence[str]) -> DataFrame:
-    """``df`` with ``_file``: the number of the file that each row goes to, among all partitions' files.
+def _file_of_row(df: DataFrame, files: DataFrame, partition_columns: Sequence[str], cluster_by: Sequence[str], tasks: int) -> DataFrame:
+    """``df`` with ``_file``: the number of the file that each row goes to, among all partitions' ``tasks`` files.
 
     ``files`` has the number of files (``tasks``) of each partition value, and of those before it (``first``). Rows
     are counted per cluster key; a key's place among its partition's rows gives
     the file, so files hold ranges of keys. A hash of the row spreads a key that
-    is too large for one file over neighbouring ones.
+    is too large for one file over neighbouring ones. Only the keys at which a file
+    starts or ends are sent to the rows, so the table isn't shuffled to meet its counts.
     """
-    keys = [*partition_columns, *cluster_by]
     of_partition = Window.partitionBy(*[f"_{c}" for c in partition_columns])
-    earlier = of_partition.orderBy(*[f"_{c}" for c in cluster_by]).rowsBetween(Window.unboundedPreceding, -1)
-    counts = df.groupBy(*[F.col(c).alias(f"_{c}") for c in keys]).agg(F.count("*").alias("_n"))
-    counts = counts.withColumns({"_before": F.coalesce(F.sum("_n").over(earlier), F.lit(0)), "_all": F.sum("_n").over(of_partition)})
+    in_order = of_partition.orderBy("_key")
+    key = F.struct(*cluster_by)
+    counts = df.groupBy(*[F.col(c).alias(f"_{c}") for c in partition_columns], key.alias("_key")).agg(F.count("*").alias("_n"))
+    before = F.coalesce(F.sum("_n").over(in_order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    counts = counts.withColumns({"_before": before, "_all": F.sum("_n").over(of_partition)})
     same = [F.col(f"_{c}").cast("string").eqNullSafe(F.col(f"_of_{c}")) for c in partition_columns]
     files = files.select(*[F.col(c).alias(f"_of_{c}") for c in partition_columns], "tasks", "first")
-    counts = counts.join(files, reduce(Column.__and__, same), "left")
+    counts = counts.join(F.broadcast(files), reduce(Column.__and__, same), "left").fillna({"tasks": 1, "first": 0})
+
+    def file_at(rows_before: Column) -> Column:
+        return F.floor(rows_before / F.col("_all") * F.col("tasks"))
+
+    counts = counts.withColumns({"_from": file_at(F.col("_before")), "_to": file_at(F.col("_before") + F.col("_n"))})
+    starts = counts.withColumn("_last", F.lag("_from").over(in_order)).where(~F.col("_from").eqNullSafe(F.col("_last")) | (F.col("_to") > F.col("_from")))
+    starts = starts.groupBy(*[f"_{c}" for c in partition_columns], "_all", "tasks", "first").agg(
+        F.array_sort(F.collect_list(F.struct("_key", "_before", "_n", "_from"))).alias("_starts")
+    )
+    rows = df.join(F.broadcast(starts), reduce(Column.__and__, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in partition_columns]))
+
+    def nearer(place: Column, step: Column) -> Column:
+        return F.when(F.get("_starts", place + step)["_key"] <= key, place + step).otherwise(place)
+
+    # Binary search for the last start that isn't after the row's key; a partition has at most two for each file.
+    steps = F.array(*[F.lit(1 << bit) for bit in reversed(range((2 * tasks).bit_length()))])
+    rows = rows.withColumn("_start", F.get("_starts", F.aggregate(steps, F.lit(0), nearer)))
     within = F.pmod(F.xxhash64(*df.columns), F.lit(1 << 20)) / (1 << 20)
-    place = (F.col("_before") + F.col("_n") * within) / F.col("_all")
-    rows = df.join(counts, reduce(Column.__and__, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in keys]))
-    return rows.select(*df.columns, (F.coalesce("first", F.lit(0)) + F.floor(place * F.coalesce("tasks", F.lit(1)))).cast("int").alias("_file"))
+    spread = file_at(F.col("_start._before") + F.col("_start._n") * within)
+    file = F.when(F.col("_start._key") == key, spread).otherwise(F.col("_start._from"))
+    return rows.select(*df.columns, (F.col("first") + file).cast("int").alias("_file"))
 
 
 def compact(
@@ -202,7 +221,7 @@ def compact(
     files = files.withColumn("first", F.sum("tasks").over(Window.orderBy(*partition_columns)) - F.col("tasks"))
     files = files.withColumns({c: F.when(F.col(c) != NULL_PARTITION, F.col(c)) for c in partition_columns})
     tasks = files.agg(F.sum("tasks")).first()[0] or 1
-    placed = _file_of_row(current, files, partition_columns, cluster_by)
+    placed = _file_of_row(current, files, partition_columns, cluster_by, tasks)
     clustered = placed.repartitionById(tasks, F.col("_file")).sortWithinPartitions(*order).drop("_file")
     version = _next_version(spark, root)
     location = _version_folder(root, version)
