@@ -33,6 +33,11 @@ def test_scans_read_only_needed_columns(spark, tables_root):
     assert "ReadSchema: struct<name:string>" in plan
 
 
+def test_lines_are_sorted_before_they_are_redistributed(spark, tables_root):
+    plan = physical(retail.retail_repartition_by_key(spark, tables_root))
+    assert "Sort [stock_code" in plan.partition("REPARTITION_BY_NUM")[2]
+
+
 def test_aggregates_combine_before_the_shuffle(spark, tables_root):
     plan = physical(retail.retail_country_totals(spark, tables_root))
     assert "partial_count" in plan and "partial_sum" in plan

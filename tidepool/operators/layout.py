@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,10 +15,14 @@ def repartition_even(df: DataFrame, n: int = 500) -> DataFrame:
     return df.repartition(n)
 
 
-def repartition_by_key(df: DataFrame, n: int, *keys: str) -> DataFrame:
-    """Hash rows on ``keys`` into at most ``n`` partitions; equal keys share one."""
-    require_columns(df, *keys)
-    return df.repartition(n, *[col(k) for k in keys])
+def repartition_by_key(df: DataFrame, n: int, *keys: str, then_by: Sequence[str] = ()) -> DataFrame:
+    """Hash rows on ``keys`` into at most ``n`` partitions; equal keys share one.
+
+    Rows are sorted by key, and by the columns ``then_by``, before they are sent: like
+    rows side by side compress to far less, which counts when ``n`` is small.
+    """
+    require_columns(df, *keys, *then_by)
+    return df.sortWithinPartitions(*[col(c) for c in (*keys, *then_by)]).repartition(n, *[col(k) for k in keys])
 
 
 def partition_profile(df: DataFrame) -> DataFrame:

@@ -144,7 +144,7 @@ FROM retail_lines
 
 def retail_repartition_by_key(spark: SparkSession, tables_root: str, n: int = 4) -> DataFrame:
     """Retail lines hashed on stock code into at most ``n`` partitions."""
-    return repartition_by_key(_lines(spark, tables_root), n, "stock_code")
+    return repartition_by_key(_lines(spark, tables_root), n, "stock_code", then_by=("description", "country", "unit_price"))
 
 
 def retail_repartition_even(spark: SparkSession, tables_root: str, n: int = 500) -> DataFrame:
